@@ -71,3 +71,17 @@ def order_type_itemsets(spark: SparkSession, data_dir: str, support: float = 0.1
 def order_type_rules(spark: SparkSession, data_dir: str, support: float = 0.1, confidence: float = 0.4) -> DataFrame:
     """Association rules between part types in orders, one-type consequents."""
     return patterns.association_rules(order_type_baskets(spark, data_dir), "items", support, confidence)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+_ITEMS_SQL = r"list_sort(list_distinct(list_filter(regexp_split_to_array(line, '\s+'), lambda x: x <> '')))"
+
+PARSE_BASKETS_SQL = f"SELECT line_no, {_ITEMS_SQL} AS items, len({_ITEMS_SQL})::INTEGER AS n_items FROM basket_lines"
+
+DISTINCT_BASKETS_SQL = f"SELECT array_to_string({_ITEMS_SQL}, ' ') AS basket, count(*)::BIGINT AS lines FROM basket_lines GROUP BY 1"
+
+BASKET_ADJACENT_PAIRS_SQL = r"""
+WITH t AS (SELECT list_filter(regexp_split_to_array(line, '\s+'), lambda x: x <> '') AS it FROM basket_lines),
+p AS (SELECT it[i] || ',' || it[i + 1] AS pair FROM t, range(1, len(it)) r(i))
+SELECT pair, count(*)::BIGINT AS n FROM p GROUP BY pair"""

@@ -348,3 +348,163 @@ def titles_union(spark: SparkSession, data_dir: str) -> DataFrame:
     a = nodes(spark, data_dir).select(F.lit("graph").alias("source"), F.col("node_id").alias("id"), "title")
     b = wiki_vertices(spark, data_dir).select(F.lit("wiki").alias("source"), F.col("vertex_id").alias("id"), "title")
     return a.union(b)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+_VERTICES_SQL = """
+v AS (
+  SELECT id, min(title) AS title, min(kind) AS kind, bool_or(listed) AS listed FROM (
+    SELECT node_id AS id, title, kind, true AS listed FROM graph_nodes
+    UNION ALL SELECT src_id, NULL, NULL, false FROM graph_links
+    UNION ALL SELECT dst_id, NULL, NULL, false FROM graph_links) GROUP BY id
+),
+deg AS (
+  SELECT id, sum(i)::BIGINT AS in_degree, sum(o)::BIGINT AS out_degree FROM (
+    SELECT dst_id AS id, 1 AS i, 0 AS o FROM graph_links
+    UNION ALL SELECT src_id, 0, 1 FROM graph_links) GROUP BY id
+)"""
+
+GRAPH_VERTICES_SQL = f"WITH {_VERTICES_SQL} SELECT id AS node_id, title, kind, listed FROM v"
+
+GRAPH_COUNTS_SQL = f"""WITH {_VERTICES_SQL}
+SELECT (SELECT count(*) FROM v)::BIGINT AS vertices, (SELECT count(*) FROM graph_links)::BIGINT AS edges"""
+
+GRAPH_DEGREE_REPORT_SQL = f"""WITH {_VERTICES_SQL}
+SELECT deg.id AS node_id, v.title, in_degree, out_degree, (in_degree + out_degree)::BIGINT AS degree
+FROM deg JOIN v ON v.id = deg.id"""
+
+WEIGHTED_TRIPLETS_SQL = """
+WITH t AS (SELECT node_id, min(title) AS title FROM graph_nodes GROUP BY node_id)
+SELECT l.src_id, l.dst_id, l.weight, (l.weight * 2)::INTEGER AS weight2, s.title AS src_title, d.title AS dst_title
+FROM graph_links l LEFT JOIN t s ON s.node_id = l.src_id LEFT JOIN t d ON d.node_id = l.dst_id
+WHERE l.weight > 5"""
+
+PERSON_SUBGRAPH_SQL = """
+WITH p AS (SELECT DISTINCT node_id FROM graph_nodes WHERE kind = 'person')
+SELECT src_id, dst_id, weight, link_type FROM graph_links
+WHERE src_id IN (SELECT node_id FROM p) AND dst_id IN (SELECT node_id FROM p)"""
+
+NODE_TITLE_CHANGES_SQL = r"""
+WITH g AS (
+  SELECT node_id, min(title) AS raw,
+         min(regexp_replace(title, '^[\s\x{3000}\x{a0}]+|[\s\x{3000}\x{a0}]+$', '', 'g')) AS clean
+  FROM graph_nodes GROUP BY node_id)
+SELECT node_id, clean AS title FROM g WHERE raw IS DISTINCT FROM clean"""
+
+FIRST_IN_NEIGHBOR_SQL = """
+WITH t AS (SELECT node_id, min(title) AS title FROM graph_nodes GROUP BY node_id),
+f AS (SELECT dst_id AS node_id, min(src_id) AS from_id FROM graph_links GROUP BY dst_id)
+SELECT f.node_id, f.from_id, t.title AS from_title FROM f LEFT JOIN t ON t.node_id = f.from_id"""
+
+CATEGORY_LINK_COUNTS_SQL = """
+SELECT src_id AS node_id, count(*)::BIGINT AS n FROM graph_links
+WHERE dst_id IN (SELECT node_id FROM graph_nodes WHERE kind = 'category') GROUP BY src_id"""
+
+GRAPH_MAX_DEGREE_SQL = f"""WITH {_VERTICES_SQL},
+k AS (SELECT 'in' AS which, id, in_degree AS degree FROM deg
+      UNION ALL SELECT 'out', id, out_degree FROM deg
+      UNION ALL SELECT 'total', id, in_degree + out_degree FROM deg)
+SELECT which, arg_min(id, (-degree, id)) AS node_id, max(degree)::BIGINT AS degree FROM k GROUP BY which"""
+
+GRAPH_SOURCES_SINKS_SQL = f"""WITH {_VERTICES_SQL}
+SELECT id AS node_id, 'source' AS role FROM v WHERE id NOT IN (SELECT dst_id FROM graph_links)
+UNION ALL
+SELECT id, 'sink' FROM v WHERE id NOT IN (SELECT src_id FROM graph_links)"""
+
+NODE_DEGREE_JOIN_SQL = f"""WITH {_VERTICES_SQL}
+SELECT v.id AS node_id, v.title, coalesce(in_degree, 0)::BIGINT AS in_degree, coalesce(out_degree, 0)::BIGINT AS out_degree
+FROM v LEFT JOIN deg ON deg.id = v.id"""
+
+GRAPH_BALANCED_VERTICES_SQL = f"""WITH {_VERTICES_SQL}
+SELECT v.id AS node_id, coalesce(in_degree, 0)::BIGINT AS degree
+FROM v LEFT JOIN deg ON deg.id = v.id WHERE coalesce(in_degree, 0) = coalesce(out_degree, 0)"""
+
+MERGE_PARALLEL_LINKS_SQL = """
+SELECT src_id, dst_id, count(*)::BIGINT AS links, sum(weight)::BIGINT AS weight_sum, max(weight) AS weight_max,
+       list_sort(list_distinct(list(link_type))) AS link_types
+FROM graph_links GROUP BY src_id, dst_id"""
+
+COLLECT_NEIGHBORS_SQL = f"""WITH {_VERTICES_SQL},
+p AS (SELECT DISTINCT id, nbr FROM (SELECT src_id AS id, dst_id AS nbr FROM graph_links
+                                    UNION ALL SELECT dst_id, src_id FROM graph_links)),
+n AS (SELECT id, list_sort(list(nbr)) AS nbrs FROM p GROUP BY id)
+SELECT v.id AS node_id, coalesce(n.nbrs, []::BIGINT[]) AS neighbors, len(coalesce(n.nbrs, []::BIGINT[]))::INTEGER AS n
+FROM v LEFT JOIN n ON n.id = v.id"""
+
+IN_NEIGHBOR_SETS_SQL = """
+SELECT dst_id AS node_id, list_sort(list(DISTINCT src_id)) AS sources, count(DISTINCT src_id)::INTEGER AS n
+FROM graph_links GROUP BY dst_id"""
+
+NODE_COGROUP_LINKS_SQL = """
+WITH o AS (SELECT src_id AS id, list_sort(list(dst_id)) AS targets FROM graph_links GROUP BY src_id),
+i AS (SELECT dst_id AS id, list_sort(list(src_id)) AS sources FROM graph_links GROUP BY dst_id)
+SELECT coalesce(o.id, i.id) AS node_id, coalesce(targets, []::BIGINT[]) AS targets, coalesce(sources, []::BIGINT[]) AS sources
+FROM o FULL JOIN i ON o.id = i.id"""
+
+GRAPH_DANGLING_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT node_id AS id FROM graph_nodes),
+b AS (SELECT id, count(*)::BIGINT AS link_rows FROM (
+        SELECT src_id AS id FROM graph_links UNION ALL
+        SELECT dst_id FROM graph_links WHERE dst_id <> src_id) GROUP BY id)
+SELECT coalesce(a.id, b.id) AS node_id, a.id IS NOT NULL AS in_nodes, b.id IS NOT NULL AS in_links,
+       coalesce(b.link_rows, 0)::BIGINT AS link_rows
+FROM a FULL JOIN b ON a.id = b.id"""
+
+LINKED_NODES_SQL = """
+SELECT node_id, title, kind, page_size FROM graph_nodes WHERE node_id IN (SELECT src_id FROM graph_links)"""
+
+KIND_LINK_TYPE_GRID_SQL = f"""WITH {_VERTICES_SQL},
+vk AS (SELECT id, coalesce(kind, 'none') AS kind FROM v),
+c AS (SELECT vk.kind, l.link_type, count(*) AS n FROM graph_links l JOIN vk ON vk.id = l.src_id GROUP BY ALL)
+SELECT k.kind, t.link_type, coalesce(c.n, 0)::BIGINT AS links
+FROM (SELECT DISTINCT kind FROM vk) k CROSS JOIN (SELECT DISTINCT link_type FROM graph_links) t
+LEFT JOIN c ON c.kind = k.kind AND c.link_type = t.link_type"""
+
+NODE_KIND_SQL_SQL = """
+SELECT kind, count(*)::BIGINT AS nodes, count(DISTINCT node_id)::BIGINT AS distinct_ids,
+       avg(page_size)::DOUBLE AS avg_size, max(page_size) AS max_size
+FROM graph_nodes GROUP BY kind"""
+
+SMALLEST_PAGES_SQL = """
+SELECT (row_number() OVER (ORDER BY page_size, node_id, title))::INTEGER AS rank, node_id, title, page_size
+FROM graph_nodes WHERE page_size IS NOT NULL ORDER BY page_size, node_id, title LIMIT 10"""
+
+SORTED_LINKS_SQL = """
+SELECT (row_number() OVER (ORDER BY weight DESC, src_id, dst_id, link_type))::BIGINT AS pos, src_id, dst_id, weight, link_type
+FROM graph_links"""
+
+GRAPH_COVER_ANALYSIS_SQL = """
+WITH e AS (SELECT DISTINCT src_id AS s, dst_id AS d FROM graph_links),
+cov AS (SELECT s AS w, d AS v FROM e UNION SELECT d, d FROM e UNION SELECT s, s FROM e),
+t AS (SELECT s AS u, count(*) AS k FROM e GROUP BY s),
+c AS (SELECT e.s AS u, cov.w, count(DISTINCT e.d) AS k FROM e JOIN cov ON cov.v = e.d GROUP BY e.s, cov.w),
+ok AS (SELECT c.u, list_sort(list(c.w)) AS cover FROM c JOIN t ON t.u = c.u AND c.k = t.k GROUP BY c.u),
+oe AS (SELECT src_id AS u, count(*)::BIGINT AS out_edges FROM graph_links GROUP BY src_id)
+SELECT ok.u AS node_id, cover, len(cover)::INTEGER AS cover_size, out_edges FROM ok JOIN oe ON oe.u = ok.u"""
+
+GRAPH_SOLE_COVER_SQL = f"""WITH a AS ({GRAPH_COVER_ANALYSIS_SQL})
+SELECT node_id, out_edges FROM a WHERE cover_size = 1"""
+
+GRAPH_COVER_GROUPS_SQL = f"""WITH a AS ({GRAPH_COVER_ANALYSIS_SQL})
+SELECT cover_size, out_edges, max(node_id) AS max_id, list_sort(list(node_id)) AS node_ids, count(*)::INTEGER AS n
+FROM a GROUP BY cover_size, out_edges"""
+
+LOAD_VERTEX_DUMP_SQL = r"""
+WITH l AS (SELECT regexp_replace(value, '\r$', '') AS line FROM vertex_lines),
+f AS (SELECT string_split(line, chr(9)) AS p FROM l),
+ok AS (SELECT TRY_CAST(trim(p[1], ' ') AS BIGINT) AS vertex_id, nullif(p[2], '') AS title FROM f
+       WHERE len(p) >= 2 AND regexp_matches(trim(p[1], ' '), '^-?[0-9]+$'))
+SELECT vertex_id, min(title) AS title FROM ok WHERE vertex_id IS NOT NULL GROUP BY vertex_id"""
+
+EXPORT_VERTEX_TEXT_SQL = f"""WITH v AS ({LOAD_VERTEX_DUMP_SQL})
+SELECT CAST(vertex_id AS VARCHAR) || chr(9) || coalesce(title, '') AS value FROM v"""
+
+WRITE_NODES_TABLE_SQL = r"""
+SELECT node_id, min(regexp_replace(title, '^[\s\x{3000}\x{a0}]+|[\s\x{3000}\x{a0}]+$', '', 'g')) AS title,
+       min(kind) AS kind, max(page_size) AS page_size
+FROM graph_nodes GROUP BY node_id"""
+
+TITLES_UNION_SQL = f"""WITH w AS ({LOAD_VERTEX_DUMP_SQL})
+SELECT 'graph' AS source, node_id AS id, title FROM graph_nodes
+UNION ALL SELECT 'wiki', vertex_id, title FROM w"""

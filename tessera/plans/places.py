@@ -161,3 +161,16 @@ def export_places_database(spark: SparkSession, data_dir: str, url: str | None =
     return read_jdbc(spark, url, "places").select(
         F.col("place_id").cast("bigint").alias("place_id"), F.col("name").cast("string").alias("name")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+PLACE_CHAR_COUNTS_SQL = """
+WITH c AS (SELECT place_id, unnest(string_split(name, '')) AS ch FROM place_names WHERE name IS NOT NULL AND name <> '')
+SELECT ch, count(*)::BIGINT AS occurrences, count(DISTINCT place_id)::BIGINT AS names FROM c GROUP BY ch"""
+
+COMMON_PLACE_NAMES_SQL = "SELECT name FROM place_names INTERSECT SELECT name FROM place_queries"
+
+UNMATCHED_QUERY_NAMES_SQL = "SELECT name FROM place_queries EXCEPT SELECT name FROM place_names"
+
+EXPORT_PLACES_DATABASE_SQL = "SELECT place_id, name FROM place_names"
