@@ -73,13 +73,20 @@ def frequent_items_sketch(df: DataFrame, columns: list[str], support: float) ->
 
 
 def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
-    """``(n, corr, cov)`` over rows where both are non-null; corr is NULL without variance."""
+    """``(n, corr, cov)`` over rows where both are non-null.
+
+    Pearson's r is the sample covariance over the product of sample standard
+    deviations, NULL when either has no variance (ANSI mode would otherwise
+    fail on the division) or n < 2.
+    """
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    c = F.corr(F.col(x).cast("double"), F.col(y).cast("double"))
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    cov = F.covar_samp(xd, yd)
+    spread = F.stddev_samp(xd) * F.stddev_samp(yd)
     return both.agg(
         F.count("*").alias("n"),
-        F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c).alias("corr"),
-        F.covar_samp(F.col(x).cast("double"), F.col(y).cast("double")).alias("cov"),
+        F.when(spread > 0, F.try_divide(cov, spread)).alias("corr"),
+        cov.alias("cov"),
     )
 
 

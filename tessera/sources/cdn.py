@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.partitions import spread_for_cpu
+
 # One record: unquoted text (a lone CR allowed) or quoted sections with ""
 # escapes, which may span lines; possessive quantifiers keep it linear.
 RECORD_PATTERN = r'(?m)^((?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")*+)\r?$'
@@ -43,7 +45,7 @@ def classify_records(files: DataFrame, path: str = "path", content: str = "conte
 
     ``reason`` is NULL for accepted records.
     """
-    recs = files.select(
+    recs = spread_for_cpu(files.select(F.col(path), F.col(content))).select(
         F.col(path).alias("path"),
         F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 1).alias("_recs"),
     )

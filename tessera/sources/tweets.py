@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.partitions import spread_for_cpu
 from tessera.sources.tables import read_table
 
 USER_SCHEMA = T.StructType(
@@ -76,7 +77,7 @@ def _reason(payload: Column, parsed_id: Column) -> Column:
 def classify_deliveries(log: DataFrame) -> DataFrame:
     """Every delivery with its parsed struct ``p`` and a ``reason`` (NULL when valid)."""
     parsed = F.from_json("payload", PAYLOAD_SCHEMA)
-    return log.select("msg_offset", "received_at", "payload", parsed.alias("p")).withColumn(
+    return spread_for_cpu(log).select("msg_offset", "received_at", "payload", parsed.alias("p")).withColumn(
         "reason", _reason(F.col("payload"), F.col("p.id"))
     )
 
