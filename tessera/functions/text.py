@@ -37,8 +37,20 @@ SPACE_CLASS = r"[\s\x{3000}\p{Z}]"
 
 
 def terms(text: Column) -> Column:
-    """Array of the terms of ``text`` in order of their start; NULL for NULL text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 1)
+    """Array of the terms of ``text`` in order of their start; NULL for NULL text.
+
+    The text is first cut into runs of letters and digits with a plain split;
+    only runs holding Han characters go through the term pattern, so mostly
+    alphabetic text costs one linear scan.
+    """
+    runs = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda x: x != "")
+    per_run = F.transform(
+        runs,
+        lambda x: F.when(x.rlike(r"\p{IsHan}"), F.regexp_extract_all(x, F.lit(TERM_PATTERN), 1)).otherwise(
+            F.array(x)
+        ),
+    )
+    return F.flatten(per_run)
 
 
 def words(text: Column) -> Column:
