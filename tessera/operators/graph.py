@@ -242,3 +242,26 @@ def common_cover(edges: DataFrame) -> DataFrame:
     return grouped.join(out_edges, "id").select(
         "id", "cover", F.size("cover").alias("cover_size"), "out_edges"
     )
+
+
+def seed_states(vertices: DataFrame) -> DataFrame:
+    """Each vertex's seed state as the nested map ``{id -> {id -> 1}}``.
+
+    Adds ``total``, the sum of all inner values, computed with higher-order
+    map functions inside the JVM.  Returns ``(id, state, total)``.
+    """
+    state = F.create_map(F.col("id"), F.create_map(F.col("id"), F.lit(1)))
+    inner_sums = F.transform(
+        F.map_values(state), lambda m: F.aggregate(F.map_values(m), F.lit(0), lambda acc, x: acc + x)
+    )
+    return vertices.select("id", state.alias("state"), F.aggregate(inner_sums, F.lit(0), lambda acc, x: acc + x).alias("total"))
+
+
+def map_vertices(vertices: DataFrame, **columns: Column) -> DataFrame:
+    """New or replaced vertex attributes (the vertices' ``mapVertices``)."""
+    return vertices.withColumns(columns)
+
+
+def map_edges(edges: DataFrame, **columns: Column) -> DataFrame:
+    """New or replaced edge attributes (the edges' ``mapEdges``)."""
+    return edges.withColumns(columns)

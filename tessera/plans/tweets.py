@@ -55,25 +55,27 @@ def lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-log totals: deliveries, valid ones, tweets, users, retweet sum and max."""
-    log = tw.load_log(spark, data_dir)
-    classified = tw.classify_deliveries(log)
+    """Whole-log totals: deliveries, valid ones, tweets, users, retweet sum and max.
+
+    The tweet-level totals are one struct-valued scalar subquery, so the
+    deduplicated tweets are computed once.
+    """
+    classified = tw.classify_deliveries(tw.load_log(spark, data_dir))
     t = tw.latest_tweets(tw.typed_deliveries(classified))
+    totals = t.agg(
+        F.struct(
+            F.count("*").alias("tweets"),
+            F.countDistinct("user_id").alias("users"),
+            F.coalesce(F.sum("retweet_count"), F.lit(0)).cast("bigint").alias("retweets"),
+            F.max("retweet_count").alias("max_retweets"),
+        )
+    ).scalar()
     deliveries = classified.agg(
         F.count("*").alias("deliveries"), F.count(F.when(F.col("reason").isNull(), 1)).alias("valid")
     )
-    users = t.where(F.col("user_id").isNotNull()).select("user_id").distinct().select(F.count("*")).scalar()
-    totals = t.agg(
-        F.count("*").alias("tweets"),
-        F.coalesce(F.sum("retweet_count"), F.lit(0)).cast("bigint").alias("retweets"),
-        F.max("retweet_count").alias("max_retweets"),
-    )
     return deliveries.select(
         "deliveries", "valid",
-        totals.select("tweets").scalar().alias("tweets"),
-        users.alias("users"),
-        totals.select("retweets").scalar().alias("retweets"),
-        totals.select("max_retweets").scalar().alias("max_retweets"),
+        *[totals.getField(f).alias(f) for f in ("tweets", "users", "retweets", "max_retweets")],
     )
 
 

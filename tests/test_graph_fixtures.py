@@ -205,3 +205,12 @@ def test_build_vertices_adds_unknown_endpoints(spark):
     e = spark.createDataFrame([(1, 7), (7, 7)], "src long, dst long")
     v = {r.id: (r.title, r.listed) for r in g.build_vertices(listed, e, {"title": F.min("title")}).collect()}
     assert v == {1: ("a", True), 2: (None, True), 7: (None, False)}
+
+
+def test_seed_states_and_maps(spark):
+    v = spark.createDataFrame([(1,), (2,)], "id long")
+    rows = {r.id: (r.state, r.total) for r in g.seed_states(v).collect()}
+    assert rows == {1: ({1: {1: 1}}, 1), 2: ({2: {2: 1}}, 1)}
+    e = spark.createDataFrame([(1, 2, 3)], "src long, dst long, weight int")
+    assert g.map_edges(e, weight=F.col("weight") * 2).first().weight == 6
+    assert g.Graph(v, e).reverse().edges.first().src == 2
