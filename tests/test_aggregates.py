@@ -80,3 +80,18 @@ def test_set_operations(spark):
     assert sorted(r.x for r in rel.union_all(a, b).collect() if r.x is not None) == [1, 2, 3, 3, 4, 5]
     assert {r.x for r in rel.intersect_distinct(a, b).collect()} == {3, None}
     assert {r.x for r in rel.except_distinct(a, b).collect()} == {1, 2}
+
+
+def test_glom_and_map_partitions(spark):
+    df = spark.createDataFrame([(i, i % 4) for i in range(1, 17)], "v long, b int")
+    g = {r.bucket: list(r["values"]) for r in partitions.glom(df, "v", F.col("b"), order="v").collect()}
+    assert g == {b: [v for v in range(1, 17) if v % 4 == b] for b in range(4)}
+
+    def plus_100(batches):
+        for pdf in batches:
+            yield pdf.assign(v=pdf.v + 100)
+
+    out = partitions.map_partitions(df, plus_100, "v long, b int")
+    assert sorted(r.v for r in out.collect()) == list(range(101, 117))
+    assert partitions.coalesce_partitions(df.repartition(4), 3).rdd.getNumPartitions() == 3
+    assert partitions.repartition(df, 7).rdd.getNumPartitions() == 7

@@ -179,3 +179,23 @@ def test_normalize_and_duplicates(spark, data_root):
 def test_match_plan_has_no_python_or_cartesian(spark, data_root):
     plan = places.match_places(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_place_match_top_k_matches_python(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    pn = {r.place_id: r.name for r in spark.read.parquet(f"{d}/place_names.parquet").collect()}
+    pq = {r.query_id: r.name for r in spark.read.parquet(f"{d}/place_queries.parquet").collect()}
+    qw, cw = py_weights(pq), py_weights(pn)
+    want = {}
+    for q, w in qw.items():
+        nq = math.sqrt(sum(x * x for x in w.values()))
+        scored = []
+        for c, v in cw.items():
+            nc = math.sqrt(sum(x * x for x in v.values()))
+            s = round(sum(w[t] * v.get(t, 0.0) for t in w) / (nq * nc), 6) if nq and nc else 0.0
+            if s > 0:
+                scored.append((-s, c))
+        for i, (s, c) in enumerate(sorted(scored)[:3]):
+            want[(q, i + 1)] = (c, -s)
+    got = {(r.query_id, r["rank"]): (r.place_id, r.score) for r in places.place_match_top_k(spark, d).collect()}
+    assert got == want
