@@ -60,7 +60,8 @@ def repartition_by_key(df: DataFrame, n: int, key: str, spread: str) -> DataFram
 def glom(df: DataFrame, value: str, bucket: Column | None = None, order: str | None = None) -> DataFrame:
     """One array of ``value`` per bucket (default: the physical partition)."""
     b = bucket if bucket is not None else F.spark_partition_id()
-    keyed = df.select(b.alias("bucket"), F.struct(*( [F.col(order)] if order else []), F.col(value).alias("v")).alias("s"))
+    key = [F.col(order).alias("_o")] if order else []
+    keyed = df.select(b.alias("bucket"), F.struct(*key, F.col(value).alias("v")).alias("s"))
     return keyed.groupBy("bucket").agg(F.array_sort(F.collect_list("s")).alias("s")).select(
         "bucket", F.col("s.v").alias("values")
     )
