@@ -9,7 +9,7 @@ missing, null or not a 64-bit integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,9 +165,3 @@ def ingest(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
         spark.read.parquet(f"{out_dir}/tweets"),
         spark.read.parquet(f"{out_dir}/quarantine"),
     )
-
-
-def window_latest(rows: DataFrame, key: str) -> DataFrame:
-    """Window form of :func:`latest_per_key`, for callers that need every column."""
-    w = Window.partitionBy(key).orderBy(F.col("received_at").desc(), F.col("msg_offset").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
