@@ -106,3 +106,20 @@ def url_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.groupBy(F.col("p.token").alias("token")).agg(
         F.count("*").alias("requests"), F.sum("p.n").cast("bigint").alias("occurrences")
     )
+
+
+def cdn_client_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Requests of each client IP grouped into sessions split by ``gap`` of inactivity.
+
+    One row per session: client_ip, session_start (first request), session_end (last request),
+    requests and bytes (sum of non-null bytes, 0 if none).  Built on Spark's ``session_window``,
+    which merges each client's requests in time order; accepted rows with a client IP only.
+    """
+    r = _requests(spark, data_dir).where(F.col("client_ip").isNotNull())
+    g = r.groupBy("client_ip", F.session_window("ts", gap).alias("w")).agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    return g.select("client_ip", "session_start", "session_end", "requests", "bytes")

@@ -164,3 +164,26 @@ def test_database_export_rerun(spark, data_root, scratch):
     first = places.export_places_database(spark, f"{data_root}/odd", url).count()
     second = places.export_places_database(spark, f"{data_root}/odd", url)
     assert second.count() == first == second.select("place_id").distinct().count()
+
+
+def test_client_sessions_match_python(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = cdn.requests(cdn.classify_records(spark.read.parquet(f"{d}/cdn_files.parquet"))).where(
+        "client_ip IS NOT NULL"
+    ).collect()
+    by_ip = {}
+    for r in rows:
+        by_ip.setdefault(r.client_ip, []).append((r.ts, r.bytes or 0))
+    want = []
+    gap = dt.timedelta(minutes=30)
+    for ip, events in by_ip.items():
+        events.sort()
+        start, last, n, b = events[0][0], events[0][0], 0, 0
+        for ts, by in events:
+            if ts - last >= gap:
+                want.append((ip, start, last, n, b))
+                start, n, b = ts, 0, 0
+            last, n, b = ts, n + 1, b + by
+        want.append((ip, start, last, n, b))
+    got = [tuple(r) for r in cdn_plans.cdn_client_sessions(spark, d).collect()]
+    assert sorted(got) == sorted(want)
