@@ -274,7 +274,8 @@ def graph_cover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grp.select("cover_size", "out_edges", "max_id", "node_ids", F.size("node_ids").alias("n"))
 
 
-def _busiest_source(e: DataFrame):
+def busiest_source(e: DataFrame) -> DataFrame:
+    """One row ``(id)``: the vertex with the most edge rows as source, ties to the least id."""
     return (
         e.groupBy(F.col("src").alias("id"))
         .agg(F.count("*").alias("n"))
@@ -286,7 +287,7 @@ def _busiest_source(e: DataFrame):
 def graph_shortest_paths(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """Weighted distances from ``source`` (default: the vertex with most out-links)."""
     gr = link_graph(spark, data_dir)
-    src = _busiest_source(gr.edges) if source is None else source
+    src = busiest_source(gr.edges) if source is None else source
     d = iterate.shortest_paths(gr.vertices, gr.edges, src, "weight")
     return d.select(F.col("id").alias("node_id"), "distance", "reached")
 
