@@ -333,7 +333,7 @@ def two_level_aggregate(spark: SparkSession, data_dir: str, partitions_n: int =
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
-_TWEETS_SQL = """
+TWEETS_CTE = """
 d AS (
   SELECT msg_offset, CAST(received_at AS TIMESTAMP) AS received_at, payload FROM tweet_log
   WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
@@ -357,82 +357,107 @@ v AS (
 ),
 t AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at DESC, msg_offset DESC) = 1)"""
 
-USER_TWEET_STATS_SQL = f"""WITH {_TWEETS_SQL}
+USER_TWEET_STATS_SQL = f"""WITH {TWEETS_CTE}
 SELECT user_id, count(*)::BIGINT AS tweets, max(retweet_count) AS max_retweets, min(retweet_count) AS min_retweets,
        avg(retweet_count)::DOUBLE AS mean_retweets, sum(retweet_count)::BIGINT AS sum_retweets
 FROM t WHERE user_id IS NOT NULL GROUP BY user_id"""
 
-LANG_COUNTS_SQL = f"""WITH {_TWEETS_SQL}
+LANG_COUNTS_SQL = f"""WITH {TWEETS_CTE}
 SELECT nullif(lower(trim(user_lang)), '') AS lang, count(*)::BIGINT AS tweets, count(DISTINCT user_id)::BIGINT AS users
 FROM t GROUP BY 1"""
 
-TWEET_TOTALS_SQL = f"""WITH {_TWEETS_SQL}
+TWEET_TOTALS_SQL = f"""WITH {TWEETS_CTE}
 SELECT (SELECT count(*) FROM tweet_log)::BIGINT AS deliveries, (SELECT count(*) FROM d)::BIGINT AS valid,
        count(*)::BIGINT AS tweets, count(DISTINCT user_id)::BIGINT AS users,
        coalesce(sum(retweet_count), 0)::BIGINT AS retweets, max(retweet_count) AS max_retweets
 FROM t"""
 
-RETWEET_FOLD_BY_USER_SQL = f"""WITH {_TWEETS_SQL}
+RETWEET_FOLD_BY_USER_SQL = f"""WITH {TWEETS_CTE}
 SELECT user_id, (2 + coalesce(sum(retweet_count), 0))::BIGINT AS folded FROM t WHERE user_id IS NOT NULL GROUP BY user_id"""
 
-USER_TWEET_LISTS_SQL = f"""WITH {_TWEETS_SQL}
+USER_TWEET_LISTS_SQL = f"""WITH {TWEETS_CTE}
 SELECT user_id, list_sort(list(tweet_id)) AS tweet_ids, count(*)::BIGINT AS tweets FROM t WHERE user_id IS NOT NULL GROUP BY user_id"""
 
-RETWEET_FIRST_MINUS_REST_SQL = f"""WITH {_TWEETS_SQL}
+RETWEET_FIRST_MINUS_REST_SQL = f"""WITH {TWEETS_CTE}
 SELECT (2 * arg_min(retweet_count, msg_offset) - sum(retweet_count))::BIGINT AS result, count(*)::BIGINT AS n
 FROM t WHERE retweet_count IS NOT NULL"""
 
-TOP_RETWEETED_TWEET_SQL = f"""WITH {_TWEETS_SQL},
+TOP_RETWEETED_TWEET_SQL = f"""WITH {TWEETS_CTE},
 b AS (SELECT tweet_id, retweet_count FROM t WHERE retweet_count IS NOT NULL ORDER BY retweet_count DESC, tweet_id LIMIT 1)
 SELECT CASE WHEN retweet_count > 0 THEN tweet_id END AS tweet_id, CASE WHEN retweet_count > 0 THEN retweet_count ELSE 0 END::BIGINT AS retweet_count
 FROM (SELECT * FROM b UNION ALL SELECT NULL, 0 WHERE NOT EXISTS (SELECT 1 FROM b))"""
 
-LATEST_USER_PROFILE_SQL = f"""WITH {_TWEETS_SQL}
+LATEST_USER_PROFILE_SQL = f"""WITH {TWEETS_CTE}
 SELECT user_id, arg_max(screen_name, (received_at, msg_offset)) AS screen_name,
        arg_max(followers_count, (received_at, msg_offset)) AS followers_count,
        arg_max(user_lang, (received_at, msg_offset)) AS user_lang,
        arg_max(is_verified, (received_at, msg_offset)) AS is_verified, count(*)::BIGINT AS deliveries
 FROM v WHERE json_type(payload, '$.user') = 'OBJECT' AND user_id IS NOT NULL GROUP BY user_id"""
 
-EARLIEST_TWEETS_SQL = f"""WITH {_TWEETS_SQL}
+EARLIEST_TWEETS_SQL = f"""WITH {TWEETS_CTE}
 SELECT (row_number() OVER (ORDER BY created_at, tweet_id))::INTEGER AS pos, tweet_id, created_at, user_id
 FROM t WHERE created_at IS NOT NULL ORDER BY created_at, tweet_id LIMIT 100"""
 
-FREQUENT_VALUES_EXACT_SQL = f"""WITH {_TWEETS_SQL},
+FREQUENT_VALUES_EXACT_SQL = f"""WITH {TWEETS_CTE},
 n AS (SELECT count(*) AS n FROM t),
 c AS (SELECT 'user_lang' AS column_name, user_lang AS item, count(*) AS k FROM t WHERE user_lang IS NOT NULL GROUP BY 2
       UNION ALL SELECT 'source', source, count(*) FROM t WHERE source IS NOT NULL GROUP BY 2)
 SELECT column_name, item, k::BIGINT AS n, k / n.n AS share FROM c, n WHERE k > 0.4 * n.n"""
 
-FOLLOWERS_RETWEETS_CORR_SQL = f"""WITH {_TWEETS_SQL}
+FOLLOWERS_RETWEETS_CORR_SQL = f"""WITH {TWEETS_CTE}
 SELECT count(*)::BIGINT AS n, corr(followers_count, retweet_count) AS corr, covar_samp(followers_count, retweet_count) AS cov
 FROM t WHERE followers_count IS NOT NULL AND retweet_count IS NOT NULL"""
 
-LATE_DELIVERY_REPORT_SQL = f"""WITH {_TWEETS_SQL}
+LATE_DELIVERY_REPORT_SQL = f"""WITH {TWEETS_CTE}
 SELECT CAST(received_at AS DATE) AS day, count(*)::BIGINT AS deliveries,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000)::BIGINT AS late,
        floor(max(epoch_us(received_at) - epoch_us(created_at)) / 1000000)::BIGINT AS max_lag_s
 FROM v WHERE created_at IS NOT NULL GROUP BY 1"""
 
-REDELIVERY_REPORT_SQL = f"""WITH {_TWEETS_SQL}
+REDELIVERY_REPORT_SQL = f"""WITH {TWEETS_CTE}
 SELECT tweet_id, count(*)::BIGINT AS deliveries, min(received_at) AS first_received, max(received_at) AS last_received,
        count(DISTINCT payload) > 1 AS changed
 FROM v GROUP BY tweet_id HAVING count(*) >= 2"""
 
-REPLY_THREADS_SQL = f"""WITH {_TWEETS_SQL}
+REPLY_THREADS_SQL = f"""WITH {TWEETS_CTE}
 SELECT r.tweet_id, r.user_id, r.reply_to_id AS parent_id, p.user_id AS parent_user_id, p.created_at AS parent_created_at
 FROM t r LEFT JOIN t p ON p.tweet_id = r.reply_to_id WHERE r.reply_to_id IS NOT NULL"""
 
-TWEET_HOURLY_SERIES_SQL = f"""WITH {_TWEETS_SQL},
+TWEET_HOURLY_SERIES_SQL = f"""WITH {TWEETS_CTE},
 h AS (SELECT range AS hour_start FROM range(TIMESTAMP '2014-01-01', TIMESTAMP '2014-04-01', INTERVAL 1 HOUR)),
 c AS (SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS n FROM t
       WHERE created_at >= TIMESTAMP '2014-01-01' AND created_at < TIMESTAMP '2014-04-01' GROUP BY 1)
 SELECT h.hour_start, coalesce(c.n, 0)::BIGINT AS tweets FROM h LEFT JOIN c USING (hour_start)"""
 
-TWEET_TEXT_SEARCH_SQL = f"""WITH {_TWEETS_SQL}
+TWEET_TEXT_SEARCH_SQL = f"""WITH {TWEETS_CTE}
 SELECT tweet_id, text FROM t WHERE contains(text, 'ka') OR contains(text, '#')"""
 
-USER_TWEETS_LOOKUP_SQL = f"""WITH {_TWEETS_SQL},
+USER_TWEETS_LOOKUP_SQL = f"""WITH {TWEETS_CTE},
 b AS (SELECT user_id FROM t WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
 SELECT tweet_id, created_at, retweet_count FROM t WHERE user_id = (SELECT user_id FROM b)"""
 
+
+INGEST_TWEETS_SQL = f"""WITH {TWEETS_CTE}
+SELECT t.tweet_id, t.created_at, t.text, t.source,
+       CAST(json_extract(t.payload, '$.isTruncated') AS BOOLEAN) AS is_truncated,
+       t.reply_to_id, t.retweet_count,
+       coalesce(CAST(json_extract(t.payload, '$.contributorsIDs') AS BIGINT[]), []::BIGINT[]) AS contributor_ids,
+       coalesce(CAST(json_extract(t.payload, '$.hashtagEntities') AS VARCHAR[]), []::VARCHAR[]) AS hashtags,
+       t.user_id, t.screen_name, t.followers_count, t.user_lang, t.is_verified, t.received_at, t.msg_offset
+FROM t"""
+
+TWEET_HASHTAGS_SQL = f"""WITH {TWEETS_CTE},
+tags AS (
+  SELECT tweet_id, user_id,
+         list_distinct(list_transform(list_concat(
+           coalesce(CAST(json_extract(payload, '$.hashtagEntities') AS VARCHAR[]), []::VARCHAR[]),
+           coalesce(regexp_extract_all(text, '(^|[\\s\\p{{Z}}\\x{{85}}])#([\\p{{L}}\\p{{N}}_]+)', 2), []::VARCHAR[])),
+           lambda x: lower(x))) AS tags
+  FROM t)
+SELECT tweet_id, user_id, tag FROM (SELECT tweet_id, user_id, unnest(tags) AS tag FROM tags)
+WHERE tag IS NOT NULL AND tag <> ''"""
+
+TWEET_WORD_COUNTS_SQL = f"""WITH {TWEETS_CTE},
+w AS (SELECT tweet_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS word FROM t WHERE text IS NOT NULL),
+per AS (SELECT tweet_id, word, count(*) AS n FROM w GROUP BY ALL)
+SELECT word, sum(n)::BIGINT AS occurrences, count(*)::BIGINT AS tweets FROM per GROUP BY word"""
