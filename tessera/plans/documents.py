@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import tfidf as tx
+from tessera.plans.places import weights_sql
 from tessera.sources.tables import read_table
 
 
@@ -24,3 +25,18 @@ def match_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("item_id", best["rid"].alias("doc_id"), "score")
 
 
+
+
+def _documents_sql() -> str:
+    return f"""WITH {weights_sql('benchmark', 'item_id', 'q', 'text')},
+{weights_sql('documents', 'doc_id', 'p', 'text')},
+dots AS (SELECT q.id AS item_id, p.id AS doc_id, sum(q.weight * p.weight) AS dot
+         FROM q_w q JOIN p_w p USING (term) WHERE q.weight <> 0 AND p.weight <> 0 GROUP BY ALL),
+s AS (SELECT item_id, doc_id, round(dot / (qn.norm * pn.norm), 6) AS score
+      FROM dots JOIN q_n qn ON qn.id = item_id JOIN p_n pn ON pn.id = doc_id),
+b AS (SELECT item_id, arg_min(doc_id, (-score, doc_id)) AS doc_id, max(score) AS score FROM s WHERE score > 0 GROUP BY item_id)
+SELECT item_id, b.doc_id, coalesce(b.score, 0.0) AS score FROM benchmark LEFT JOIN b USING (item_id)"""
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+MATCH_BENCHMARK_DOCUMENTS_SQL = _documents_sql()

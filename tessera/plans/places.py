@@ -196,3 +196,75 @@ def place_match_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return ranked.join(_places(spark, data_dir).withColumnRenamed("name", "place_name"), "place_id").select(
         "query_id", "rank", "place_id", "place_name", "score"
     )
+
+
+def _terms_sql(col: str) -> str:
+    """DuckDB expression for the term rule: letter/digit runs, cut into Han and non-Han
+    pieces; a Han piece gives its adjacent pairs (or itself when one character long)."""
+    return (
+        r"flatten(list_transform(regexp_extract_all(lower(COL), '[\p{L}\p{N}]+'), lambda r: "
+        r"flatten(list_transform(regexp_extract_all(r, '\p{Han}+|[^\p{Han}]+'), lambda p: "
+        r"CASE WHEN NOT regexp_matches(p, '^\p{Han}') OR length(p) = 1 THEN [p] "
+        r"ELSE list_transform(range(1, length(p)), lambda i: substr(p, i, 2)) END))))"
+    ).replace("COL", col)
+
+
+def weights_sql(table: str, id_col: str, name: str, text_col: str = "name") -> str:
+    """DuckDB CTEs ``<name>_seg/_tf/_df/_w/_n``: postings, IDF, weights and norms of a table."""
+    return f"""
+{name}_seg AS (SELECT {id_col} AS id, unnest({_terms_sql(text_col)}) AS term FROM {table}),
+{name}_tf AS (SELECT id, term, count(*) AS tf FROM {name}_seg GROUP BY id, term),
+{name}_df AS (SELECT term, count(*) AS df FROM {name}_tf GROUP BY term),
+{name}_w AS (SELECT t.id, t.term, t.tf, d.df,
+                    ln(((SELECT count(*) FROM {table}) + 1) / (d.df + 1)) AS idf,
+                    t.tf * ln(((SELECT count(*) FROM {table}) + 1) / (d.df + 1)) AS weight
+             FROM {name}_tf t JOIN {name}_df d USING (term)),
+{name}_n AS (SELECT id, sqrt(sum(weight * weight)) AS norm FROM {name}_w GROUP BY id)"""
+
+
+SEGMENT_PLACES_SQL = f"""
+WITH s AS (SELECT place_id, {_terms_sql('name')} AS terms FROM place_names WHERE name IS NOT NULL)
+SELECT place_id, (i - 1)::INTEGER AS pos, terms[i] AS term FROM s, range(1, len(terms) + 1) r(i)"""
+
+PLACE_IDF_SQL = f"""WITH {weights_sql('place_names', 'place_id', 'p')}
+SELECT term, df::BIGINT AS df, ln(((SELECT count(*) FROM place_names) + 1) / (df + 1)) AS idf FROM p_df"""
+
+PLACE_TFIDF_SQL = f"""WITH {weights_sql('place_names', 'place_id', 'p')}
+SELECT id AS place_id, term, tf::BIGINT AS tf, df::BIGINT AS df, idf, weight FROM p_w"""
+
+PLACE_NORMS_SQL = f"""WITH {weights_sql('place_names', 'place_id', 'p')}
+SELECT place_id, coalesce(norm, 0.0) AS norm FROM place_names LEFT JOIN p_n ON p_n.id = place_id"""
+
+PLACE_VECTORS_SQL = f"""WITH {weights_sql('place_names', 'place_id', 'p')},
+v AS (SELECT id, list(term ORDER BY term) AS terms, list(weight ORDER BY term) AS weights,
+             count(*) FILTER (WHERE weight <> 0)::INTEGER AS nnz FROM p_w GROUP BY id)
+SELECT place_id, coalesce(terms, []::VARCHAR[]) AS terms, coalesce(weights, []::DOUBLE[]) AS weights,
+       coalesce(nnz, 0)::INTEGER AS nnz
+FROM place_names LEFT JOIN v ON v.id = place_id"""
+
+HASHED_TERM_COUNTS_SQL = f"""
+WITH s AS (SELECT place_id, unnest({_terms_sql('name')}) AS term FROM place_names)
+SELECT place_id, (('0x' || substr(md5(term), 1, 8))::BIGINT % 2000)::INTEGER AS bucket, count(*)::BIGINT AS count
+FROM s GROUP BY ALL"""
+
+_SCORES_SQL = f"""{weights_sql('place_queries', 'query_id', 'q')},
+{weights_sql('place_names', 'place_id', 'p')},
+dots AS (SELECT q.id AS query_id, p.id AS place_id, sum(q.weight * p.weight) AS dot
+         FROM q_w q JOIN p_w p USING (term) WHERE q.weight <> 0 AND p.weight <> 0 GROUP BY ALL HAVING sum(q.weight * p.weight) <> 0),
+scores AS (SELECT query_id, place_id, dot, dot / (qn.norm * pn.norm) AS cosine
+           FROM dots JOIN q_n qn ON qn.id = query_id JOIN p_n pn ON pn.id = place_id)"""
+
+QUERY_PLACE_SCORES_SQL = f"WITH {_SCORES_SQL} SELECT query_id, place_id, dot, cosine FROM scores"
+
+MATCH_PLACES_SQL = f"""WITH {_SCORES_SQL},
+b AS (SELECT query_id, arg_min(place_id, (-round(cosine, 6), place_id)) AS target_id, max(round(cosine, 6)) AS score
+      FROM scores WHERE round(cosine, 6) > 0 GROUP BY query_id)
+SELECT q.query_id, q.name AS query_name, b.target_id, p.name AS target_name, coalesce(b.score, 0.0) AS score
+FROM place_queries q LEFT JOIN b USING (query_id) LEFT JOIN place_names p ON p.place_id = b.target_id"""
+
+PLACE_MATCH_TOP_K_SQL = f"""WITH {_SCORES_SQL},
+r AS (SELECT query_id, place_id, round(cosine, 6) AS score,
+             row_number() OVER (PARTITION BY query_id ORDER BY round(cosine, 6) DESC, place_id) AS rank
+      FROM scores WHERE round(cosine, 6) > 0)
+SELECT r.query_id, r.rank::INTEGER AS rank, r.place_id, p.name AS place_name, r.score
+FROM r JOIN place_names p USING (place_id) WHERE r.rank <= 3"""
