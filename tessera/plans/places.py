@@ -268,3 +268,18 @@ r AS (SELECT query_id, place_id, round(cosine, 6) AS score,
       FROM scores WHERE round(cosine, 6) > 0)
 SELECT r.query_id, r.rank::INTEGER AS rank, r.place_id, p.name AS place_name, r.score
 FROM r JOIN place_names p USING (place_id) WHERE r.rank <= 3"""
+
+MATCH_PLACES_CORPUS_IDF_SQL = f"""WITH {weights_sql('place_names', 'place_id', 'p')},
+q_seg AS (SELECT query_id AS id, unnest({_terms_sql('name')}) AS term FROM place_queries),
+q_tf AS (SELECT id, term, count(*) AS tf FROM q_seg GROUP BY id, term),
+q_w AS (SELECT t.id, t.term, t.tf * ln(((SELECT count(*) FROM place_names) + 1) / (coalesce(d.df, 0) + 1)) AS weight
+        FROM q_tf t LEFT JOIN p_df d USING (term)),
+q_n AS (SELECT id, sqrt(sum(weight * weight)) AS norm FROM q_w GROUP BY id),
+dots AS (SELECT q.id AS query_id, p.id AS place_id, sum(q.weight * p.weight) AS dot
+         FROM q_w q JOIN p_w p USING (term) WHERE q.weight <> 0 AND p.weight <> 0 GROUP BY ALL),
+s AS (SELECT query_id, place_id, round(dot / (qn.norm * pn.norm), 6) AS score
+      FROM dots JOIN q_n qn ON qn.id = query_id JOIN p_n pn ON pn.id = place_id),
+b AS (SELECT query_id, arg_min(place_id, (-score, place_id)) AS target_id, max(score) AS score
+      FROM s WHERE score > 0 GROUP BY query_id)
+SELECT q.query_id, q.name AS query_name, b.target_id, p.name AS target_name, coalesce(b.score, 0.0) AS score
+FROM place_queries q LEFT JOIN b USING (query_id) LEFT JOIN place_names p ON p.place_id = b.target_id"""

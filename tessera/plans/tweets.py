@@ -461,3 +461,10 @@ TWEET_WORD_COUNTS_SQL = f"""WITH {TWEETS_CTE},
 w AS (SELECT tweet_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS word FROM t WHERE text IS NOT NULL),
 per AS (SELECT tweet_id, word, count(*) AS n FROM w GROUP BY ALL)
 SELECT word, sum(n)::BIGINT AS occurrences, count(*)::BIGINT AS tweets FROM per GROUP BY word"""
+
+TWEET_PROJECTION_SQL = f"""WITH {TWEETS_CTE}
+SELECT tweet_id, screen_name AS author, length(text)::INTEGER AS text_chars,
+       CASE WHEN text IS NOT NULL THEN len(regexp_extract_all(text, '[^\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+'))::INTEGER END AS words,
+       strftime(created_at, '%Y%m%d') AS created_day, reply_to_id IS NOT NULL AS has_reply,
+       strftime(current_date, '%Y%m%d') AS run_stamp
+FROM t"""
