@@ -85,3 +85,35 @@ BASKET_ADJACENT_PAIRS_SQL = r"""
 WITH t AS (SELECT list_filter(regexp_split_to_array(line, '\s+'), lambda x: x <> '') AS it FROM basket_lines),
 p AS (SELECT it[i] || ',' || it[i + 1] AS pair FROM t, range(1, len(it)) r(i))
 SELECT pair, count(*)::BIGINT AS n FROM p GROUP BY pair"""
+
+
+def _itemsets_sql(baskets: str, support: float) -> str:
+    """Every non-empty subset of every basket (bitmask enumeration), kept when frequent."""
+    return f"""
+b AS ({baskets}),
+sub AS (SELECT list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS items
+        FROM b, range(1, CAST(1 AS BIGINT) << len(items)) r(m)),
+f AS (SELECT items, count(*)::BIGINT AS freq FROM sub GROUP BY items
+      HAVING count(*) >= ceil({support} * (SELECT count(*) FROM b)))"""
+
+
+def _rules_sql(confidence: float) -> str:
+    return f"""
+r AS (SELECT list_filter(f.items, lambda x: x <> c) AS antecedent, [c] AS consequent, f.freq
+      FROM f, unnest(f.items) u(c) WHERE len(f.items) >= 2)
+SELECT r.antecedent, r.consequent, r.freq / a.freq AS confidence
+FROM r JOIN f a ON a.items = r.antecedent WHERE r.freq / a.freq >= {confidence}"""
+
+
+_LINE_BASKETS = f"SELECT {_ITEMS_SQL} AS items FROM basket_lines"
+
+_ORDER_BASKETS = """SELECT list_sort(list(DISTINCT p.p_type)) AS items
+FROM lineitem l JOIN part p ON p.p_partkey = l.l_partkey WHERE p.p_type IS NOT NULL GROUP BY l.l_orderkey"""
+
+BASKET_ITEMSETS_SQL = f"WITH {_itemsets_sql(_LINE_BASKETS, 0.2)} SELECT items, freq FROM f"
+
+BASKET_RULES_SQL = f"WITH {_itemsets_sql(_LINE_BASKETS, 0.2)},{_rules_sql(0.8)}"
+
+ORDER_TYPE_ITEMSETS_SQL = f"WITH {_itemsets_sql(_ORDER_BASKETS, 0.1)} SELECT items, freq FROM f"
+
+ORDER_TYPE_RULES_SQL = f"WITH {_itemsets_sql(_ORDER_BASKETS, 0.1)},{_rules_sql(0.4)}"
