@@ -123,3 +123,77 @@ def cdn_client_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minut
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
     return g.select("client_ip", "session_start", "session_end", "requests", "bytes")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+_UNQUOTE = """list_transform(regexp_extract_all(REC, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+    lambda x: CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END)"""
+
+REQUESTS_CTE = f"""
+cf AS (SELECT path, regexp_extract_all(content, '(?m)^((?:[^"\\r\\n]|\\r[^\\n]|"(?:[^"]|"")*")*)\\r?$', 1) AS recs FROM cdn_files),
+ch AS (SELECT path, {_UNQUOTE.replace('REC', 'recs[1]')} AS header, recs FROM cf),
+cr AS (SELECT path, (i - 1)::INTEGER AS rec_no, header, {_UNQUOTE.replace('REC', 'recs[i]')} AS fields
+       FROM ch, range(2, len(recs) + 1) t(i)),
+cv AS (SELECT path, rec_no, len(fields) AS nf,
+         try_strptime(fields[list_position(header, 'timestamp')], '%Y-%m-%d %H:%M:%S') AS ts,
+         nullif(fields[list_position(header, 'client_ip')], '') AS client_ip,
+         nullif(fields[list_position(header, 'edge_host')], '') AS edge_host,
+         nullif(fields[list_position(header, 'method')], '') AS method,
+         nullif(fields[list_position(header, 'url')], '') AS url,
+         TRY_CAST(fields[list_position(header, 'status')] AS INTEGER) AS status,
+         TRY_CAST(fields[list_position(header, 'bytes')] AS BIGINT) AS bytes,
+         nullif(fields[list_position(header, 'cache_status')], '') AS cache_status,
+         nullif(fields[list_position(header, 'user_agent')], '') AS user_agent,
+         TRY_CAST(fields[list_position(header, 'latency_ms')] AS DOUBLE) AS latency_ms
+       FROM cr),
+req AS (SELECT * EXCLUDE (nf) FROM cv WHERE nf = 10 AND ts IS NOT NULL)"""
+
+LOAD_CDN_LOGS_SQL = f"""WITH {REQUESTS_CTE}
+SELECT path, rec_no, ts, client_ip, edge_host, method, url, status, bytes, cache_status, user_agent, latency_ms FROM req"""
+
+_HOURLY = """hourly AS (
+  SELECT edge_host, date_trunc('hour', ts) AS hour_start, count(*)::BIGINT AS requests,
+         coalesce(sum(bytes), 0)::BIGINT AS bytes,
+         count(*) FILTER (WHERE upper(trim(cache_status)) = 'HIT')::BIGINT AS hits,
+         count(*) FILTER (WHERE status >= 500)::BIGINT AS errors
+  FROM req GROUP BY ALL)"""
+
+CDN_HOST_HOURLY_SQL = f"""WITH {REQUESTS_CTE}, {_HOURLY}
+SELECT edge_host, hour_start, requests, bytes, hits, hits / requests AS hit_ratio, errors FROM hourly"""
+
+CDN_HOUR_OVER_HOUR_SQL = f"""WITH {REQUESTS_CTE}, {_HOURLY}
+SELECT h.edge_host, h.hour_start, h.requests, p.requests AS prev_requests, h.requests - p.requests AS change
+FROM hourly h LEFT JOIN hourly p ON p.edge_host IS NOT DISTINCT FROM h.edge_host AND p.hour_start + INTERVAL 1 HOUR = h.hour_start"""
+
+DESCRIBE_CDN_SQL = f"""WITH {REQUESTS_CTE}
+SELECT 'status' AS column_name, count(status)::BIGINT AS n, avg(status)::DOUBLE AS mean, stddev_samp(status)::DOUBLE AS stddev,
+       min(status)::DOUBLE AS min, max(status)::DOUBLE AS max FROM req
+UNION ALL SELECT 'bytes', count(bytes), avg(bytes), stddev_samp(bytes), min(bytes), max(bytes) FROM req
+UNION ALL SELECT 'latency_ms', count(latency_ms), avg(latency_ms), stddev_samp(latency_ms), min(latency_ms), max(latency_ms) FROM req"""
+
+STATUS_CACHE_CROSSTAB_SQL = f"""WITH {REQUESTS_CTE},
+x AS (SELECT coalesce(CAST(status AS VARCHAR), 'null') AS s, coalesce(cache_status, 'null') AS c FROM req),
+n AS (SELECT s, c, count(*) AS n FROM x GROUP BY ALL)
+SELECT a.s AS status, b.c AS cache_status, coalesce(n.n, 0)::BIGINT AS n
+FROM (SELECT DISTINCT s FROM x) a CROSS JOIN (SELECT DISTINCT c FROM x) b LEFT JOIN n ON n.s = a.s AND n.c = b.c"""
+
+TOP_URLS_PER_HOST_SQL = f"""WITH {REQUESTS_CTE},
+c AS (SELECT edge_host, url, count(*)::BIGINT AS requests FROM req WHERE url IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY edge_host ORDER BY requests DESC, url) AS rank FROM c)
+SELECT edge_host, rank::INTEGER AS rank, url, requests FROM r WHERE rank <= 3"""
+
+URL_TOKENS_SQL = f"""WITH {REQUESTS_CTE},
+t AS (SELECT rowid_ AS rid, unnest(list_filter(regexp_split_to_array(lower(url), '[/?.=&,]'), lambda x: x <> '')) AS token
+      FROM (SELECT row_number() OVER () AS rowid_, url FROM req WHERE url IS NOT NULL)),
+p AS (SELECT rid, token, count(*) AS n FROM t GROUP BY ALL)
+SELECT token, count(*)::BIGINT AS requests, sum(n)::BIGINT AS occurrences FROM p GROUP BY token"""
+
+CDN_CLIENT_SESSIONS_SQL = f"""WITH {REQUESTS_CTE},
+g AS (SELECT client_ip, ts, bytes,
+             CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+      FROM req WHERE client_ip IS NOT NULL WINDOW w AS (PARTITION BY client_ip ORDER BY ts)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY client_ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
+       coalesce(sum(bytes), 0)::BIGINT AS bytes
+FROM s GROUP BY client_ip, sid"""
