@@ -468,3 +468,6 @@ SELECT tweet_id, screen_name AS author, length(text)::INTEGER AS text_chars,
        strftime(created_at, '%Y%m%d') AS created_day, reply_to_id IS NOT NULL AS has_reply,
        strftime(current_date, '%Y%m%d') AS run_stamp
 FROM t"""
+
+EXPORT_USER_PAIRS_SQL = f"""WITH {TWEETS_CTE}
+SELECT user_id, count(*)::BIGINT AS tweets FROM t WHERE user_id IS NOT NULL GROUP BY user_id"""
