@@ -509,3 +509,26 @@ FROM graph_nodes GROUP BY node_id"""
 TITLES_UNION_SQL = f"""WITH w AS ({LOAD_VERTEX_DUMP_SQL})
 SELECT 'graph' AS source, node_id AS id, title FROM graph_nodes
 UNION ALL SELECT 'wiki', vertex_id, title FROM w"""
+
+
+def shortest_paths_sql(vertices_cte: str, edges_sql: str) -> str:
+    """DuckDB: frontier Bellman-Ford as a keyed recursive CTE from the busiest source."""
+    return f"""WITH RECURSIVE {vertices_cte},
+ge AS ({edges_sql}),
+we AS (SELECT src, dst, min(CAST(w AS DOUBLE)) AS w FROM ge GROUP BY src, dst),
+source AS (SELECT src AS id FROM ge GROUP BY src ORDER BY count(*) DESC, src LIMIT 1),
+sp(id, d) USING KEY (id) AS (
+  SELECT id, CAST(0 AS DOUBLE) FROM source
+  UNION
+  SELECT we.dst, min(sp.d + we.w)
+  FROM sp JOIN we ON we.src = sp.id
+  LEFT JOIN recurring.sp AS cur ON cur.id = we.dst
+  GROUP BY we.dst, cur.d
+  HAVING cur.d IS NULL OR min(sp.d + we.w) < cur.d)
+SELECT v.id AS node_id, coalesce(sp.d, CAST('Infinity' AS DOUBLE)) AS distance, sp.d IS NOT NULL AS reached
+FROM v LEFT JOIN sp ON sp.id = v.id"""
+
+
+GRAPH_SHORTEST_PATHS_SQL = shortest_paths_sql(
+    _VERTICES_SQL.strip(), "SELECT src_id AS src, dst_id AS dst, weight AS w FROM graph_links"
+)
