@@ -532,3 +532,17 @@ FROM v LEFT JOIN sp ON sp.id = v.id"""
 GRAPH_SHORTEST_PATHS_SQL = shortest_paths_sql(
     _VERTICES_SQL.strip(), "SELECT src_id AS src, dst_id AS dst, weight AS w FROM graph_links"
 )
+
+
+def scc_sql(vertices_cte: str, edges_sql: str) -> str:
+    """DuckDB: components from the transitive closure (u, v share one if each reaches the other)."""
+    return f"""WITH RECURSIVE {vertices_cte},
+ce AS (SELECT DISTINCT src AS s, dst AS d FROM ({edges_sql}) WHERE src <> dst),
+reach(a, b) AS (SELECT s, d FROM ce UNION SELECT reach.a, ce.d FROM reach JOIN ce ON ce.s = reach.b),
+lab AS (SELECT v.id, least(v.id, coalesce(min(r1.b), v.id)) AS component
+        FROM v LEFT JOIN reach r1 ON r1.a = v.id AND EXISTS (SELECT 1 FROM reach r2 WHERE r2.a = r1.b AND r2.b = v.id)
+        GROUP BY v.id)
+SELECT id AS node_id, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM lab"""
+
+
+GRAPH_SCC_SQL = scc_sql(_VERTICES_SQL.strip(), "SELECT src_id AS src, dst_id AS dst FROM graph_links")
