@@ -546,3 +546,14 @@ SELECT id AS node_id, component, count(*) OVER (PARTITION BY component)::BIGINT
 
 
 GRAPH_SCC_SQL = scc_sql(_VERTICES_SQL.strip(), "SELECT src_id AS src, dst_id AS dst FROM graph_links")
+
+GRAPH_STATE_PROPAGATION_SQL = f"""WITH RECURSIVE {_VERTICES_SQL.strip()},
+pe AS (SELECT DISTINCT src_id AS s, dst_id AS d FROM graph_links),
+rec(round, id, got) AS (
+  SELECT 1, d, max(s) FROM pe GROUP BY d
+  UNION ALL
+  SELECT rec.round + 1, pe.d, arg_max(rec.got, pe.s) FROM rec JOIN pe ON pe.s = rec.id
+  WHERE rec.round < 20 GROUP BY rec.round, pe.d),
+last AS (SELECT id, arg_max(got, round) AS got FROM rec GROUP BY id),
+ran AS (SELECT least(20, coalesce(max(round), 0) + 1)::INTEGER AS rounds FROM rec)
+SELECT v.id AS node_id, coalesce(last.got, v.id) AS origin_id, ran.rounds FROM v LEFT JOIN last ON last.id = v.id, ran"""

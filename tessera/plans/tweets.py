@@ -471,3 +471,7 @@ FROM t"""
 
 EXPORT_USER_PAIRS_SQL = f"""WITH {TWEETS_CTE}
 SELECT user_id, count(*)::BIGINT AS tweets FROM t WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+TOP_USERS_BY_FOLLOWERS_SQL = f"""WITH p AS ({LATEST_USER_PROFILE_SQL})
+SELECT (row_number() OVER (ORDER BY followers_count DESC, user_id))::INTEGER AS rank, user_id, screen_name, followers_count
+FROM p WHERE followers_count IS NOT NULL ORDER BY followers_count DESC, user_id LIMIT 10"""
