@@ -475,3 +475,15 @@ SELECT user_id, count(*)::BIGINT AS tweets FROM t WHERE user_id IS NOT NULL GROU
 TOP_USERS_BY_FOLLOWERS_SQL = f"""WITH p AS ({LATEST_USER_PROFILE_SQL})
 SELECT (row_number() OVER (ORDER BY followers_count DESC, user_id))::INTEGER AS rank, user_id, screen_name, followers_count
 FROM p WHERE followers_count IS NOT NULL ORDER BY followers_count DESC, user_id LIMIT 10"""
+
+USER_HASHTAG_ITEMSETS_SQL = f"""WITH RECURSIVE hr AS (SELECT * FROM ({TWEET_HASHTAGS_SQL})),
+ub AS (SELECT user_id, list_sort(list(DISTINCT tag)) AS tags FROM hr WHERE user_id IS NOT NULL GROUP BY user_id),
+mc AS (SELECT ceil(0.05 * count(*)) AS m FROM ub),
+ut AS (SELECT user_id, unnest(tags) AS tag FROM ub),
+f(tags, users) AS (
+  SELECT [tag], count(*) FROM ut GROUP BY tag HAVING count(*) >= (SELECT m FROM mc)
+  UNION ALL
+  SELECT list_append(f.tags, ut.tag), count(*)
+  FROM f JOIN ub ON list_has_all(ub.tags, f.tags) JOIN ut ON ut.user_id = ub.user_id AND ut.tag > f.tags[-1]
+  GROUP BY f.tags, ut.tag HAVING count(*) >= (SELECT m FROM mc))
+SELECT tags, users::BIGINT AS users FROM f"""
