@@ -3,11 +3,14 @@
 On a cluster every executor must see the same folder, so the root is the
 shared folder named by ``spark.checkpoint.dir`` (or set with
 ``SparkContext.setCheckpointDir``).  Each run takes a fresh sub-folder, so a
-job never has to delete anything it did not create itself.
+job never has to delete anything it did not create itself.  Only a session in local mode,
+where all tasks share one machine, may go without and gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +23,9 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
