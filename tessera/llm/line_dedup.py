@@ -2,7 +2,7 @@
 
 1. Equal lines meet under two 64-bit hashes; the earliest occurrence stands for them.
 2. The signature of a distinct line is the ``BANDS`` smallest hashes of its long character
-   shingles (three words' letters from every word start).  Lines that share one value are
+   shingles (the letters of ``SPAN_WORDS`` words from every word start).  Lines that share one value are
    candidates.
 3. Candidates are verified by the exact Jaccard similarity of their five-character shingles.
 4. Union-find joins verified pairs; the earliest line of each component stays.
@@ -18,7 +18,9 @@ from tessera.llm.components import connected_components
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
-BANDS = 6
+BANDS = 5
+SLOTS = 1 << 22
+SPAN_WORDS = 4
 PLAIN = 40
 LONG_SHINGLE = 12
 # Lines of a document are numbered below this, so that one number orders all lines.
@@ -33,7 +35,7 @@ def signature(line: Column, bands: int = BANDS) -> Column:
     """
 
     def shingles(w: Column) -> Column:
-        return F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+        return F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SPAN_WORDS)]))
 
     dense = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x))
     hashes = let(F.split(line, " "), lambda w: F.when(F.size(w) * PLAIN < F.length(line), dense).otherwise(shingles(w)))
@@ -65,6 +67,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.withColumn("at", (F.col("id").cast("decimal(20,0)") * LINE_SPAN + F.col("no")).cast("decimal(38,0)"))
 
 
+def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``wanted`` on ``key``, dropping most other rows before the shuffle.
+
+    The wanted keys are folded into ``SLOTS`` numbers, so what is broadcast has a fixed bound.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi").join(wanted, key)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose lines are similar enough."""
     both = pairs.join(texts.select(F.col("v").alias("a"), F.col("line").alias("x")), "a").join(
@@ -74,42 +86,43 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return written(both.where(near).where(similar(F.col("x"), F.col("y"), least)).select("a", "b"), "line_dedup")
 
 
-def _labelled(keys: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links).withColumnRenamed("vertex", "v")
-    return keys.join(found, "v", "left").withColumn("label", F.coalesce("component", "v")).drop("component")
-
+def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``(k1, k2, kept)``: where the line stays that stands for all lines with these hashes.
 
-def line_groups(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """All occurrences ``(id, no, at, k1, k2)``, and the surviving place of each distinct line.
+    Only lines that occur twice or more, or repeat a similar one, have a row.
 
     A signature value shared by very many lines never yields all their pairs.  Each line is
-    compared with the first line of one bucket; components found so far then leave only pairs
+    compared with the first line of one bucket; the components found so far leave only pairs
     of different components, which are compared with the first line of every bucket and,
     where two values are shared, with each other.
     """
-    sig = [F.get("signature", F.lit(i)).alias(f"s{i}") for i in range(BANDS)]
+    names = [f"s{i}" for i in range(BANDS)]
     lines = _occurrences(docs).select(
-        "id", "no", "at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), signature(F.col("line")).alias("signature")
+        "at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), signature(F.col("line")).alias("signature")
     )
-    lines = written(lines.select("id", "no", "at", "k1", "k2", *sig), "line_dedup")
-    names = [f"s{i}" for i in range(BANDS)]
-    distinct = written(lines.groupBy("k1", "k2").agg(F.min("at").alias("v"), *[F.min(s).alias(s) for s in names]), "line_dedup")
-
-    keys = distinct.select("v", F.array_compact(F.array(*names)).alias("all"), F.explode(F.array_compact(F.array(*names))).alias("key"))
-    first = keys.groupBy("key").agg(F.min("v").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    keys = written(keys.join(first, "key"), "line_dedup")
+    lines = lines.select("at", "k1", "k2", *[F.get("signature", F.lit(i)).alias(s) for i, s in enumerate(names)])
+    distinct = lines.groupBy("k1", "k2").agg(F.min("at").alias("v"), F.count("*").alias("n"), *[F.min(s).alias(s) for s in names])
+    distinct = written(distinct, "line_dedup")
+
+    values = F.array_compact(F.array(*names))
+    keys = distinct.select("v", F.explode(values).alias("key"))
+    first = written(keys.groupBy("key").agg(F.min("v").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "line_dedup")
+    keys = written(_matching(keys, first, "key"), "line_dedup")
     wanted = keys.select("v").distinct()
-    texts = written(_occurrences(docs).select(F.col("at").alias("v"), "line").join(wanted, "v").dropDuplicates(["v"]), "line_dedup")
+    texts = _matching(_occurrences(docs).select(F.col("at").alias("v"), "line"), wanted, "v").dropDuplicates(["v"])
+    texts = written(texts, "line_dedup")
 
     once = keys.where("v != first").groupBy("v").agg(F.min("first").alias("b")).select(F.col("v").alias("a"), "b")
     links = _verified(once, texts, least)
-    tagged = written(_labelled(keys, links), "line_dedup")
+    labels = connected_components(links).withColumnRenamed("vertex", "v")
+    tagged = written(keys.join(labels, "v", "left").withColumn("label", F.coalesce("component", "v")).drop("component"), "line_dedup")
 
     heads = tagged.where("v = first").select("key", F.col("label").alias("head"))
-    open_ = tagged.join(heads, "key").where("label != head")
-    stars = open_.select(F.col("v").alias("a"), F.col("first").alias("b"))
-    mixed = tagged.join(open_.select("key").distinct(), "key", "left_semi")
-    two = mixed.select("v", "label", F.explode(F.transform(F.filter("all", lambda s: s > F.col("key")), lambda s: F.xxhash64("key", s))).alias("two"))
+    apart = written(tagged.join(heads, "key").where("label != head"), "line_dedup")
+    stars = apart.select(F.col("v").alias("a"), F.col("first").alias("b"))
+    mixed = tagged.join(apart.select("key").distinct(), "key", "left_semi").select("v", "label", "key")
+    others = mixed.select("v", F.col("key").alias("other"))
+    two = mixed.join(others, "v").where("key < other").select("v", "label", F.xxhash64("key", "other").alias("two"))
     spread = two.groupBy("two").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("two")
     two = written(two.join(spread, "two"), "line_dedup")
     cross = (
@@ -120,8 +133,8 @@ def line_groups(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame,
     )
     more = _verified(stars.unionByName(cross).distinct().join(once, ["a", "b"], "left_anti"), texts, least)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("vertex", "v")
-    kept = distinct.select("k1", "k2", "v").join(groups, "v", "left").select("k1", "k2", F.coalesce("component", "v").alias("kept"))
-    return lines.select("id", "no", "at", "k1", "k2"), kept
+    kept = distinct.select("k1", "k2", "v", "n").join(groups, "v", "left").where("n > 1 or component is not null")
+    return written(kept.select("k1", "k2", F.coalesce("component", "v").alias("kept")), "line_dedup")
 
 
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -130,18 +143,17 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ``docs`` needs integer ``doc_id`` and ``text``; other columns are ignored.  A line repeats
     another if it is in the same component of lines at least ``least`` similar; earlier means
     smaller ``doc_id``, then line number.  Returns one row for each input row: ``doc_id``,
-    ``n_lines`` (lines with a word) and ``removed`` (numbers of the repeated ones from 0, in
-    order).  Lines without a word never repeat.  Null and empty texts have no lines.  Rows with
-    the same ``doc_id`` count as one document delivered again; null counts as the smallest id.
+    ``n_removed`` and ``removed``, the numbers of the repeated lines from 0, in order.  Lines
+    without a word never repeat; null and empty texts have none.  Rows with the same ``doc_id``
+    count as one document delivered again; null counts as the smallest id.
     """
-    lines, kept = line_groups(docs, least)
-    removed = lines.join(kept, ["k1", "k2"]).groupBy("id").agg(
-        F.countDistinct("no").alias("n_lines"), F.array_sort(F.collect_set(F.when(F.col("at") != F.col("kept"), F.col("no")))).alias("removed")
-    )
+    kept = surviving_lines(docs, least)
+    lines = _occurrences(docs).select("id", "no", "at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("same"))
+    repeats = _matching(lines, kept, "k1").where("same = k2 and at != kept")
+    removed = repeats.groupBy("id").agg(F.array_sort(F.collect_set("no")).alias("removed"))
     ids = docs.select(F.col("doc_id").cast("long")).withColumn("id", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    return ids.join(removed, "id", "left").select(
-        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
-    )
+    removed = ids.join(removed, "id", "left").select("doc_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+    return removed.select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed")
 
 
 def drop_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
