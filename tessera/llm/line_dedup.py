@@ -86,15 +86,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return written(both.where(near).where(similar(F.col("x"), F.col("y"), least)).select("a", "b"), "line_dedup")
 
 
+def _buckets(keys: Column) -> Column:
+    """Hashes of every one, two and three of a line's sorted signature values."""
+    one = F.transform(keys, lambda x: F.xxhash64(x))
+    two = F.flatten(F.transform(keys, lambda x: F.transform(F.filter(keys, lambda y: y > x), lambda y: F.xxhash64(x, y))))
+    three = F.flatten(
+        F.flatten(
+            F.transform(
+                keys,
+                lambda x: F.transform(
+                    F.filter(keys, lambda y: y > x), lambda y: F.transform(F.filter(keys, lambda z: z > y), lambda z: F.xxhash64(x, y, z))
+                ),
+            )
+        )
+    )
+    return F.concat(one, two, three)
+
+
 def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``(k1, k2, kept)``: where the line stays that stands for all lines with these hashes.
 
     Only lines that occur twice or more, or repeat a similar one, have a row.
 
     A signature value shared by very many lines never yields all their pairs.  Each line is
-    compared with the first line of one bucket; the components found so far leave only pairs
-    of different components, which are compared with the first line of every bucket and,
-    where two values are shared, with each other.
+    first compared with the first line of one bucket.  Where that leaves lines of different
+    components in a bucket, each is compared with the first line of all its buckets, which are
+    then formed by every one, two and three shared values.  The more values a bucket asks for,
+    the more its lines are alike, so similar lines meet through its first line.
     """
     names = [f"s{i}" for i in range(BANDS)]
     lines = _occurrences(docs).select(
@@ -118,20 +136,14 @@ def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     tagged = written(keys.join(labels, "v", "left").withColumn("label", F.coalesce("component", "v")).drop("component"), "line_dedup")
 
     heads = tagged.where("v = first").select("key", F.col("label").alias("head"))
-    apart = written(tagged.join(heads, "key").where("label != head"), "line_dedup")
-    stars = apart.select(F.col("v").alias("a"), F.col("first").alias("b"))
-    mixed = tagged.join(apart.select("key").distinct(), "key", "left_semi").select("v", "label", "key")
-    others = mixed.select("v", F.col("key").alias("other"))
-    two = mixed.join(others, "v").where("key < other").select("v", "label", F.xxhash64("key", "other").alias("two"))
-    spread = two.groupBy("two").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("two")
-    two = written(two.join(spread, "two"), "line_dedup")
-    cross = (
-        two.select("two", F.col("v").alias("a"), F.col("label").alias("x"))
-        .join(two.select("two", F.col("v").alias("b"), F.col("label").alias("y")), "two")
-        .where("x > y")
-        .select("a", "b")
-    )
-    more = _verified(stars.unionByName(cross).distinct().join(once, ["a", "b"], "left_anti"), texts, least)
+    apart = tagged.join(heads, "key").where("label != head").select("key").distinct()
+    mixed = tagged.join(apart, "key", "left_semi").groupBy("v", "label").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    buckets = written(mixed.select("v", "label", F.explode(_buckets(F.col("keys"))).alias("bucket")), "line_dedup")
+    heads = buckets.groupBy("bucket").agg(F.min("v").alias("b"), F.min("label").alias("x"), F.max("label").alias("y"))
+    others = buckets.join(heads.where("x != y").select("bucket", "b"), "bucket").where("v != b").select("v", "label", "b").distinct()
+    head_labels = mixed.select(F.col("v").alias("b"), F.col("label").alias("head"))
+    pairs = others.join(head_labels, "b").where("label != head").select(F.col("v").alias("a"), "b")
+    more = _verified(pairs.join(once, ["a", "b"], "left_anti"), texts, least)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("vertex", "v")
     kept = distinct.select("k1", "k2", "v", "n").join(groups, "v", "left").where("n > 1 or component is not null")
     return written(kept.select("k1", "k2", F.coalesce("component", "v").alias("kept")), "line_dedup")
