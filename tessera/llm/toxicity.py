@@ -25,7 +25,9 @@ LABELLED = 200_000
 # The model is folded into this many slots, so its size does not grow with the corpus.
 SLOTS = 1 << 22
 # Distinct words that a worker remembers; the store is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+# Words whose letters are laid out at a time.
+CHUNK_WORDS = 30_000
 THRESHOLD = 0.7
 BIN = 0.01
 START, END = 2, "\x03"
@@ -65,8 +67,7 @@ def count_letters(docs: DataFrame) -> DataFrame:
     backoff.
     """
 
-    def rows(seen: dict[int | None, Counter]) -> pa.RecordBatch:
-        ws = list(set().union(*seen.values()))
+    def rows(seen: dict[int | None, Counter], ws: list[str]) -> pa.RecordBatch:
         sizes, hi, lo = letter_keys(ws)
         order = np.lexsort((lo, hi))
         first = np.flatnonzero(np.concatenate(([True], (np.diff(hi[order]) != 0) | (np.diff(lo[order]) != 0))))
@@ -77,17 +78,21 @@ def count_letters(docs: DataFrame) -> DataFrame:
         keys = [hi[order][first], lo[order][first]]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in keys + counts], names=["hi", "lo", *CLASSES])
 
+    def flush(seen: dict[int | None, Counter]) -> Iterator[pa.RecordBatch]:
+        ws = list(set().union(*seen.values()))
+        for at in range(0, len(ws), CHUNK_WORDS):
+            yield rows(seen, ws[at : at + CHUNK_WORDS])
+        for c in seen.values():
+            c.clear()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int | None, Counter] = {1: Counter(), 0: Counter(), None: Counter()}
         for b in batches:
             for text, label in zip(b.column(0), b.column(1).to_pylist()):
                 seen[label].update((text.as_py() or "").lower().split())
             if sum(map(len, seen.values())) > REMEMBERED:
-                yield rows(seen)
-                for c in seen.values():
-                    c.clear()
-        if any(seen.values()):
-            yield rows(seen)
+                yield from flush(seen)
+        yield from flush(seen)
 
     found = docs.select("text", F.when(F.col("toxic").isin(0, 1), F.col("toxic")).cast("int").alias("toxic"))
     found = found.mapInArrow(run, "hi long, lo long, toxic long, ordinary long")
@@ -163,8 +168,9 @@ def peak_ratios(docs: DataFrame, table: np.ndarray) -> DataFrame:
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = set().union(*split)
-            if new:
-                learn(list(new))
+            fresh = list(new)
+            for at in range(0, len(fresh), CHUNK_WORDS):
+                learn(fresh[at : at + CHUNK_WORDS])
             peaks = [max(map(known.__getitem__, ws), default=0.0) for ws in split]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(peaks, pa.float64())], names=["doc_id", "peak"])
 
