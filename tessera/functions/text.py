@@ -55,7 +55,7 @@ def terms(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Lower-cased maximal runs of letters or digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 1)
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 1), F.lower)
 
 
 def tokens(text: Column) -> Column:

@@ -65,14 +65,3 @@ def glom(df: DataFrame, value: str, bucket: Column | None = None, order: str | N
     return keyed.groupBy("bucket").agg(F.array_sort(F.collect_list("s")).alias("s")).select(
         "bucket", F.col("s.v").alias("values")
     )
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin rows over every core before CPU-heavy per-row work.
-
-    Only when the input has fewer partitions than the cluster has cores (for
-    example one large Parquet row group); a many-file input passes through
-    untouched, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -33,7 +33,7 @@ def poisson_cdf(lam: float, eps: float = 1e-17) -> list[float]:
     while True:
         acc += p
         out.append(acc)
-        if 1.0 - acc < eps or k > 10_000:
+        if k >= lam and p < eps:
             return out
         k += 1
         p *= lam / k

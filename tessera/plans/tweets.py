@@ -41,7 +41,7 @@ def user_tweet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lang(col):
-    l = F.lower(F.trim(col))
+    l = F.lower(F.regexp_replace(col, r"^\s+|\s+\z", ""))
     return F.when(l == "", F.lit(None)).otherwise(l)
 
 

@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.partitions import spread_for_cpu
 
 # One record: unquoted text (a lone CR allowed) or quoted sections with ""
 # escapes, which may span lines; possessive quantifiers keep it linear.
 RECORD_PATTERN = r'(?m)^((?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")*+)\r?$'
 
-# One field, with the comma that precedes it (none for the first).
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field with the comma before it; a quote inside an unquoted field is text.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 COLUMNS = [
     "timestamp", "client_ip", "edge_host", "method", "url",
@@ -30,7 +29,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 
 
 def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -45,13 +44,13 @@ def classify_records(files: DataFrame, path: str = "path", content: str = "conte
 
     ``reason`` is NULL for accepted records.
     """
-    recs = spread_for_cpu(files.select(F.col(path), F.col(content))).select(
+    recs = files.select(
         F.col(path).alias("path"),
         F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 1).alias("_recs"),
     )
     with_header = recs.select("path", _fields(F.get(F.col("_recs"), 0)).alias("_header"), "_recs")
     rows = with_header.select(
-        "path", "_header", F.posexplode(F.slice("_recs", 2, 1 << 30)).alias("_i", "_rec")
+        "path", "_header", F.posexplode(F.slice("_recs", F.lit(2), F.greatest(F.size("_recs") - 1, F.lit(0)))).alias("_i", "_rec")
     ).select("path", (F.col("_i") + 1).cast("int").alias("rec_no"), "_header", _fields(F.col("_rec")).alias("fields"))
 
     def field(name: str) -> Column:

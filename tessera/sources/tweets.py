@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.partitions import spread_for_cpu
 from tessera.sources.tables import read_table
 
 USER_SCHEMA = T.StructType(
@@ -66,9 +65,15 @@ TWEET_COLUMNS = [
 ]
 
 
+def _is_one_object(payload: Column) -> Column:
+    """Whether a payload is exactly one JSON object: in brackets it must be a list of one."""
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(elements) == 1) & payload.rlike(r"^\s*\{"), F.lit(False))
+
+
 def _reason(payload: Column, parsed_id: Column) -> Column:
     return (
-        F.when(F.json_object_keys(payload).isNull(), F.lit("not a JSON object"))
+        F.when(~_is_one_object(payload), F.lit("not a JSON object"))
         .when(F.get_json_object(payload, "$.id").isNull(), F.lit("id missing or null"))
         .when(parsed_id.isNull(), F.lit("id not a 64-bit integer"))
     )
@@ -77,7 +82,7 @@ def _reason(payload: Column, parsed_id: Column) -> Column:
 def classify_deliveries(log: DataFrame) -> DataFrame:
     """Every delivery with its parsed struct ``p`` and a ``reason`` (NULL when valid)."""
     parsed = F.from_json("payload", PAYLOAD_SCHEMA)
-    return spread_for_cpu(log).select("msg_offset", "received_at", "payload", parsed.alias("p")).withColumn(
+    return log.select("msg_offset", "received_at", "payload", parsed.alias("p")).withColumn(
         "reason", _reason(F.col("payload"), F.col("p.id"))
     )
 
@@ -118,8 +123,7 @@ def typed_deliveries(classified: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: str | list[str], columns: list[str]) -> DataFrame:
     """One row per ``key``: the one with the greatest (received_at, msg_offset).
 
-    ``max_by`` over a struct is a hash aggregate with a map-side partial step,
-    so a hot key is collapsed before the shuffle instead of sorted whole.
+    A partial ``max_by`` runs before the shuffle, so a hot key sends one row per task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     values = [c for c in columns if c not in keys]
@@ -150,8 +154,7 @@ def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse ``log``, write ``tweets`` and ``quarantine`` Parquet tables under ``out_dir``.
 
-    The tweets table is bucketed by hash of tweet_id into files so a later
-    upsert or join on tweet_id can find a key's rows without a full shuffle.
+    Each file of the tweets table is sorted by tweet_id, so a lookup by id skips most row groups.
     Returns both tables read back.
     """
     spark = log.sparkSession

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ID = r"^-?[0-9]+$"
+_ID = r"^-?[0-9]+\z"
 
 
 def classify_lines(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -15,7 +15,7 @@ def classify_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     empty fields kept; the first field, trimmed of spaces, must be a decimal
     64-bit integer and a second field must exist.
     """
-    line = F.regexp_replace(F.col(column), r"\r$", "")
+    line = F.regexp_replace(F.col(column), r"\r\z", "")
     fields = F.split(line, "\t", -1)
     head = F.trim(F.get(fields, 0))
     vid = F.when(head.rlike(_ID), head.try_cast("bigint"))
