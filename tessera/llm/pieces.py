@@ -38,6 +38,7 @@ class PieceModel:
         self.hidden = {i for i in range(n) if sp.is_control(i)}
         special = self.hidden | self.bytes_of.keys() | {self.unknown}
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
+        self.plain = {p: (str(i), p.replace(SPACE_MARK, " ")) for p, i in self.ids.items()}
         self.score = {p: sp.get_score(i) for p, i in self.ids.items()}
         self.search = ahocorasick.Automaton()
         for p in self.ids:
@@ -146,10 +147,15 @@ class PieceModel:
 
     def _learn(self, part: str) -> tuple[str, str]:
         marked = part if SPACE_MARK in part else SPACE_MARK + part
-        ids = self.encode_part(marked)
+        if self.plain.keys() >= set(marked):
+            both = [self.plain[p] for p in self._walk(marked)]
+            made = (",".join([x[0] for x in both]), "".join([x[1] for x in both]))
+        else:
+            ids = self.encode_part(marked)
+            made = (",".join(map(str, ids)), self.decode_ids(ids))
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        self.known[part] = made = (",".join(map(str, ids)), self.decode_ids(ids))
+        self.known[part] = made
         return made
 
     def encode(self, text: str) -> tuple[str, str]:
@@ -168,7 +174,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``model_path`` is a
     SentencePiece model of merge type, by default ``piece_bpe_32k.model`` in the folder named by
     the environment variable TOKENIZER_DIR; Spark ships it to the executors.  Returns one row for each input row:
-    ``doc_id``, ``token_ids`` (comma-joined) and ``decoded``.  A null or empty text has no ids.
+    ``doc_id``, ``n_tokens``, ``token_ids`` (comma-joined) and ``decoded``.  A null or empty text has no ids.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     name = os.path.basename(path)
@@ -181,17 +187,15 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
         model = MODELS[name]
         for b in batches:
             both = [model.encode(t.as_py() or "") for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([x[0] for x in both], pa.large_string()), pa.array([x[1] for x in both], pa.large_string())],
-                names=["doc_id", "token_ids", "decoded"],
-            )
+            counts = pa.array([x[0].count(",") + 1 if x[0] else 0 for x in both], pa.int64())
+            texts = [pa.array([x[i] for x in both], pa.large_string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([b.column(0), counts, *texts], names=["doc_id", "n_tokens", "token_ids", "decoded"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInArrow(run, "doc_id long, token_ids string, decoded string")
+    return docs.mapInArrow(run, "doc_id long, n_tokens long, token_ids string, decoded string")
 
 
 def token_digests(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Number of ids and digests of the ids and of the decoded text, per document."""
     e = encode_documents(docs, model_path)
-    n = F.when(F.col("token_ids") == "", 0).otherwise(F.regexp_count("token_ids", F.lit(",")) + 1)
-    return e.select("doc_id", n.cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return e.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
