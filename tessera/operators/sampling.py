@@ -50,19 +50,27 @@ def sample_with_replacement(df: DataFrame, fraction: float, seed: int, key: str)
     ).drop("_k")
 
 
+# Equal rows are numbered in runs of this length, so that no long array is built.
+RUN = 1 << 16
+
+
 def random_split_column(df: DataFrame, weights: list[float], seed: int, name: str = "part") -> DataFrame:
     """Tag each row with a part index drawn with probability weight / Σ weights.
 
-    Rows need no key: Spark's seeded ``rand`` is fixed per input split and
-    row position, so rerunning over the same input gives the same parts.
+    The draw depends on the seed, the row's values and its number among equal rows, so the
+    same rows give the same parts however their files are cut.  Equal rows are counted and
+    laid out again, which needs no sort.
     """
     total = float(sum(weights))
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
         bounds.append(acc)
-    r = F.rand(seed)
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    runs = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(RUN).cast("long"))))
+    rows = runs.withColumn("_no", F.explode(F.sequence("_from", F.least(F.col("_from") + RUN, F.col("_n")) - 1)))
     part = F.lit(len(weights) - 1)
     for i in reversed(range(len(bounds))):
         part = F.when(F.col("_r") < F.lit(bounds[i]), F.lit(i)).otherwise(part)
-    return df.withColumn("_r", r).withColumn(name, part.cast("int")).drop("_r")
+    drawn = rows.withColumn("_r", uniform(seed, *df.columns, "_no"))
+    return drawn.select(*df.columns, part.cast("int").alias(name))

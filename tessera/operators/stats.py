@@ -90,20 +90,23 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+GRID_BLOCKS = 64
+
+
 def crosstab_long(
     df: DataFrame, a: str, b: str, a_name: str, b_name: str, a_values: DataFrame | None = None
 ) -> DataFrame:
     """Every pair of an ``a`` value and a seen ``b`` value with its count, 0 if absent.
 
     ``a`` values are those seen in ``df`` unless ``a_values`` (one column named
-    ``a``) lists them.  The distinct ``b`` values of a contingency table are
-    few; they are gathered once and each ``a`` row is expanded over them, so
-    the grid needs no cross join, and the counts are left-joined onto it.
+    ``a``) lists them.  The distinct ``b`` values are dealt into blocks by hash
+    and every ``a`` value visits every block, so the grid is an ordinary join
+    on the block number; the counts are left-joined onto it.
     """
     counts = df.groupBy(a, b).agg(F.count("*").alias("n"))
-    values = sorted(r[0] for r in df.select(b).distinct().collect())
+    values = df.select(b).distinct().withColumn("_block", F.pmod(F.xxhash64(b), F.lit(GRID_BLOCKS)).cast("int"))
     rows = (a_values if a_values is not None else df).select(a).distinct()
-    grid = rows.select(F.col(a), F.explode(F.array(*[F.lit(v) for v in values])).alias(b))
+    grid = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(GRID_BLOCKS - 1)))).join(values, "_block").drop("_block")
     j = grid.join(counts, [a, b], "left")
     return j.select(
         F.col(a).alias(a_name), F.col(b).alias(b_name), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")

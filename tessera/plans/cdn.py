@@ -25,7 +25,9 @@ def load_cdn_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _hour(ts):
-    return F.date_trunc("hour", ts)
+    """Start of the UTC hour, whatever time zone the session uses."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
 def host_hourly(req: DataFrame) -> DataFrame:

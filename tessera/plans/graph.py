@@ -90,6 +90,11 @@ def person_subgraph(spark: SparkSession, data_dir: str, kind: str = "person") ->
     return e.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"), "weight", "link_type")
 
 
+def person_vertices(spark: SparkSession, data_dir: str, kind: str = "person") -> DataFrame:
+    """Vertices of the subgraph of :func:`person_subgraph`, those without links included."""
+    return person_graph(spark, data_dir, kind).vertices.select(F.col("id").alias("node_id"))
+
+
 def clean_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node id: least trimmed title, least kind, greatest page size."""
     return nodes(spark, data_dir).groupBy("node_id").agg(
@@ -338,10 +343,18 @@ def export_vertex_text(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_nodes_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write cleaned nodes as a Parquet table partitioned by kind (overwrite) and read it back."""
-    out_dir = out_dir or fresh_dir(spark, "write_nodes_table")
-    sinks.write_table(clean_nodes(spark, data_dir), out_dir, "parquet", "overwrite", ["kind"])
-    back = spark.read.parquet(out_dir)
-    return back.select("node_id", "title", "kind", "page_size")
+    return nodes_by_kind(clean_nodes(spark, data_dir), out_dir or fresh_dir(spark, "write_nodes_table"))
+
+
+def nodes_by_kind(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write nodes into one folder per kind and read them back.
+
+    Folder names cannot tell an empty kind from a missing one, nor ``007`` from ``7``.  So the
+    files keep ``kind`` itself, and the folders are named by a marked copy of it.
+    """
+    marked = cleaned.withColumn("kind_folder", F.concat(F.lit("kind-"), "kind"))
+    sinks.write_table(marked, out_dir, "parquet", "overwrite", ["kind_folder"])
+    return cleaned.sparkSession.read.schema(marked.schema).parquet(out_dir).select("node_id", "title", "kind", "page_size")
 
 
 def titles_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# One record: unquoted text (a lone CR allowed) or quoted sections with ""
-# escapes, which may span lines; possessive quantifiers keep it linear.
-RECORD_PATTERN = r'(?m)^((?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")*+)\r?$'
+# A quote opens only at the start of a field.  Quoted text has "" for one quote and may span
+# lines; if it is never closed, it takes the rest of the file.  Possessive quantifiers keep
+# the patterns linear.
+QUOTED = r'"(?:[^"]++|"")*+'
+_PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
+_FIELD = rf'(?:{QUOTED}(?:"{_PLAIN}|\z)|(?!"){_PLAIN})'
+RECORD_PATTERN = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 # One field with the comma before it; a quote inside an unquoted field is text.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+FIELD_PATTERN = rf',({QUOTED}(?:"[^,]*+|\z)|[^,"][^,]*+|)'
+# A record whose last field opens a quote and never closes it.
+UNCLOSED_PATTERN = rf'\A(?:(?:{QUOTED}"[^,]*+|[^,"][^,]*+|),)*+{QUOTED}\z'
 
 COLUMNS = [
     "timestamp", "client_ip", "edge_host", "method", "url",
@@ -33,8 +39,11 @@ def _fields(record: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, r'\A"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, rf'(?s)\A{QUOTED}"(.*)', 1),
+            ),
         ).otherwise(f),
     )
 
@@ -51,7 +60,13 @@ def classify_records(files: DataFrame, path: str = "path", content: str = "conte
     with_header = recs.select("path", _fields(F.get(F.col("_recs"), 0)).alias("_header"), "_recs")
     rows = with_header.select(
         "path", "_header", F.posexplode(F.slice("_recs", F.lit(2), F.greatest(F.size("_recs") - 1, F.lit(0)))).alias("_i", "_rec")
-    ).select("path", (F.col("_i") + 1).cast("int").alias("rec_no"), "_header", _fields(F.col("_rec")).alias("fields"))
+    ).select(
+        "path",
+        (F.col("_i") + 1).cast("int").alias("rec_no"),
+        "_header",
+        _fields(F.col("_rec")).alias("fields"),
+        (F.col("_rec").contains('"') & F.col("_rec").rlike(UNCLOSED_PATTERN)).alias("_unclosed"),
+    )
 
     def field(name: str) -> Column:
         v = F.get(F.col("fields"), F.array_position(F.col("_header"), name).cast("int") - 1)
@@ -59,9 +74,10 @@ def classify_records(files: DataFrame, path: str = "path", content: str = "conte
 
     ts = F.try_to_timestamp(F.concat(field("timestamp"), F.lit(" +0000")), F.lit(TIME_FORMAT))
     n = F.size("fields")
-    reason = F.when(n != len(COLUMNS), F.concat(F.lit("expected 10 fields, got "), n.cast("string"))).when(
+    reason = F.when(F.col("_unclosed"), F.lit("quote not closed")).when(n != len(COLUMNS), F.concat(F.lit("expected 10 fields, got "), n.cast("string"))).when(
         ts.isNull(), F.lit("timestamp not yyyy-MM-dd HH:mm:ss")
     )
+    latency = field("latency_ms").try_cast("double")
     return rows.select(
         "path",
         "rec_no",
@@ -76,7 +92,7 @@ def classify_records(files: DataFrame, path: str = "path", content: str = "conte
         field("bytes").try_cast("bigint").alias("bytes"),
         field("cache_status").alias("cache_status"),
         field("user_agent").alias("user_agent"),
-        field("latency_ms").try_cast("double").alias("latency_ms"),
+        F.when(~F.isnan(latency), latency).alias("latency_ms"),
     )
 
 
