@@ -16,41 +16,41 @@ def test_first_minus_rest(spark):
 
 
 def test_aggregate_two_level(spark):
-    df = spark.createDataFrame([(0, 1), (0, 2), (1, 3), (1, 4)], "b int, v long")
-    r = agg.aggregate_two_level(df, "v", F.col("b"), 2).first()
-    assert int(r["result"]) == 90
+    df = spark.createDataFrame([(0, 5), (0, 1), (1, 2)], "b int, v long")
+    r = agg.aggregate_two_level(df, "v", F.col("b"), 3).first()
+    assert int(r["result"]) == 3 * (3 + 6) * (3 + 2)
 
 
 def test_fold_by_key_and_argmax(spark):
-    df = spark.createDataFrame([("a", 2), ("a", 1), ("b", 2), ("b", 3), ("c", 1)], "k string, v long")
-    assert {r.k: r.folded for r in agg.fold_by_key(df, "k", "v", 2).collect()} == {"a": 5, "b": 7, "c": 3}
-    pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 2), ("c", 5), ("a", 3)], "k string, v long")
-    assert tuple(agg.fold_argmax(pairs, "k", "v", "d", 0).first()) == ("c", 5)
+    df = spark.createDataFrame([("p", 4), ("q", 6), ("p", 5), ("r", 0)], "k string, v long")
+    assert {r.k: r.folded for r in agg.fold_by_key(df, "k", "v", 3).collect()} == {"p": 12, "q": 9, "r": 3}
+    pairs = spark.createDataFrame([("p", 4), ("q", 9), ("p", 7), ("r", 1)], "k string, v long")
+    assert tuple(agg.fold_argmax(pairs, "k", "v", "d", 0).first()) == ("q", 9)
     assert tuple(agg.fold_argmax(pairs.where("v < 0"), "k", "v", "d", 0).first()) == ("d", 0)
 
 
 def test_combine_and_last_value(spark):
-    df = spark.createDataFrame([(1, "A", 1), (2, "B", 2), (3, "A", 2), (4, "B", 3)], "pos long, k string, v long")
+    df = spark.createDataFrame([(1, "p", 2), (2, "q", 3), (3, "q", 5), (4, "p", 8)], "pos long, k string, v long")
     c = {r.k: (list(r.members), r["count"]) for r in agg.combine_by_key(df, "k", "v").collect()}
-    assert c == {"A": ([1, 2], 2), "B": ([2, 3], 2)}
-    assert {r.k: r.v for r in agg.last_value_by_key(df, "k", "v", "pos").collect()} == {"A": 2, "B": 3}
+    assert c == {"p": ([2, 8], 2), "q": ([3, 5], 2)}
+    assert {r.k: r.v for r in agg.last_value_by_key(df, "k", "v", "pos").collect()} == {"p": 8, "q": 5}
 
 
 def test_cogroup_and_outer_joins(spark):
-    left = spark.createDataFrame([("A", 1), ("B", 2), ("A", 2), ("B", 3), ("C", 1)], "k string, v long")
-    right = spark.createDataFrame([("A", "A1"), ("B", "B1"), ("A", "A2"), ("B", "B2")], "k string, w string")
+    left = spark.createDataFrame([("p", 4), ("q", 6), ("p", 7), ("r", 1)], "k string, v long")
+    right = spark.createDataFrame([("p", "u"), ("q", "v"), ("p", "w")], "k string, w string")
     c = {r.k: (list(r.v_values), list(r.w_values)) for r in rel.cogroup(left, right, "k", "v", "w").collect()}
-    assert c["A"] == ([1, 2], ["A1", "A2"]) and c["C"] == ([1], [])
-    assert left.join(right, "k", "left").count() == 9
+    assert c["p"] == ([4, 7], ["u", "w"]) and c["r"] == ([1], [])
+    assert left.join(right, "k", "left").count() == 6
 
 
 def test_flat_maps_and_pairs(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,), (0,)], "x long")
-    assert rel.flat_map_range(df, "x").count() == 6
-    lines = spark.createDataFrame([("A;B;C;D;B;D;C",), ("B;D;A;E;D;C",), ("A;B",)], "s string")
+    df = spark.createDataFrame([(4,), (0,), (1,)], "x long")
+    assert rel.flat_map_range(df, "x").count() == 5
+    lines = spark.createDataFrame([("k;m;k;m;n",), ("m;n;k",), ("k;m",)], "s string")
     pairs = lines.select(F.explode(rel.adjacent_pairs(F.split("s", ";"))).alias("p"))
     counts = {r.p: r["count"] for r in pairs.groupBy("p").count().collect()}
-    assert sum(counts.values()) == 12 and counts["A,B"] == 2 and counts["B,D"] == 2 and counts["D,C"] == 2
+    assert counts == {"k,m": 3, "m,n": 2, "m,k": 1, "n,k": 1}
 
 
 def test_sort_with_position(spark):

@@ -10,16 +10,15 @@ from tessera.operators import graph as g
 from tessera.operators import iterate
 
 EDGES = [
-    (1, 2, 5), (1, 3, 9), (1, 5, 10), (1, 6, 10), (1, 8, 9), (2, 10, 10), (2, 11, 10),
-    (3, 9, 10), (3, 12, 10), (4, 2, 5), (4, 3, 9), (5, 1, 10), (5, 3, 10), (5, 6, 10),
+    (1, 2, 4), (2, 3, 1), (3, 1, 2), (3, 4, 7), (5, 4, 3), (5, 3, 6),
+    (5, 6, 6), (2, 6, 2), (7, 5, 1), (1, 3, 9), (6, 2, 8),
 ]
-ATTRS = {1: ("a", "a"), 2: ("a", "a"), 3: ("a", "a"), 4: ("a", "a"), 5: ("b", "b"), 8: ("c", "t")}
 
 
 @pytest.fixture(scope="module")
 def prop_graph(spark):
     v = spark.createDataFrame(
-        [(i, *ATTRS.get(i, ("c", "c"))) for i in range(1, 13)], "id long, a string, b string"
+        [(i, "low" if i < 3 else "high") for i in range(1, 9)], "id long, a string"
     )
     e = spark.createDataFrame(EDGES, "src long, dst long, weight int")
     return g.Graph(v, e)
@@ -32,35 +31,35 @@ def as_dict(df, k, v):
 def test_degrees(prop_graph):
     d = g.degrees(prop_graph.edges)
     ins = {k: v for k, v in as_dict(d, "id", "in_degree").items() if v}
-    assert ins == {3: 3, 2: 2, 6: 2, 1: 1, 5: 1, 8: 1, 9: 1, 10: 1, 11: 1, 12: 1}
+    assert ins == {1: 1, 2: 2, 3: 3, 4: 2, 5: 1, 6: 2}
     out = {k: v for k, v in as_dict(d, "id", "out_degree").items() if v}
-    assert out == {1: 5, 5: 3, 2: 2, 3: 2, 4: 2}
+    assert out == {1: 2, 2: 2, 3: 2, 5: 3, 6: 1, 7: 1}
 
 
 def test_max_degrees(prop_graph):
     m = {r["which"]: (r["id"], r["degree"]) for r in g.max_degrees(prop_graph.edges).collect()}
-    assert m == {"in": (3, 3), "out": (1, 5), "total": (1, 6)}
+    assert m == {"in": (3, 3), "out": (5, 3), "total": (3, 5)}
 
 
 def test_sources_sinks_and_balance(prop_graph):
     ss = g.sources_and_sinks(prop_graph.vertices.select("id"), prop_graph.edges).collect()
-    assert sorted(r.id for r in ss if r.role == "source") == [4, 7]
-    assert sorted(r.id for r in ss if r.role == "sink") == [6, 7, 8, 9, 10, 11, 12]
+    assert sorted(r.id for r in ss if r.role == "source") == [7, 8]
+    assert sorted(r.id for r in ss if r.role == "sink") == [4, 8]
     v = g.attach_degrees(prop_graph.vertices.select("id"), prop_graph.edges)
-    assert sorted(r.id for r in v.where("in_degree = out_degree").collect()) == [2, 7]
+    assert sorted(r.id for r in v.where("in_degree = out_degree").collect()) == [2, 8]
 
 
 def test_triplets_and_diff(prop_graph):
     t = g.triplets(prop_graph.edges.where("weight > 5"), prop_graph.vertices, ["a"])
-    assert t.count() == 12
-    changed = prop_graph.vertices.where("a = 'c'").withColumn("a", F.lit("d"))
+    assert t.count() == 5
+    changed = prop_graph.vertices.where("a = 'high'").withColumn("a", F.lit("top"))
     diff = g.vertex_diff(prop_graph.vertices, changed, "a")
-    assert sorted(r.id for r in diff.collect()) == [6, 7, 8, 9, 10, 11, 12]
+    assert sorted(r.id for r in diff.collect()) == [3, 4, 5, 6, 7, 8]
 
 
 def test_common_cover(prop_graph):
     c = {r.id: (list(r.cover), r.out_edges) for r in g.common_cover(prop_graph.edges).collect()}
-    assert c == {1: ([1], 5), 2: ([2], 2), 3: ([3], 2), 4: ([1, 4], 2), 5: ([1, 5], 3)}
+    assert c == {1: ([1, 2], 2), 2: ([2, 5], 2), 3: ([3], 2), 5: ([5], 3), 6: ([1, 2, 6], 1), 7: ([5, 7], 1)}
 
 
 def test_common_cover_matches_brute_force(spark):
@@ -76,10 +75,9 @@ def test_common_cover_matches_brute_force(spark):
     assert got == want
 
 
-def test_shortest_paths_from_5(prop_graph):
-    d = as_dict(iterate.shortest_paths(prop_graph.vertices, prop_graph.edges, 5), "id", "distance")
-    inf = float("inf")
-    assert d == {5: 0, 1: 10, 3: 10, 6: 10, 2: 15, 8: 19, 9: 20, 12: 20, 10: 25, 11: 25, 4: inf, 7: inf}
+def test_shortest_paths_from_one_vertex(prop_graph):
+    d = as_dict(iterate.shortest_paths(prop_graph.vertices, prop_graph.edges, 7), "id", "distance")
+    assert d == {7: 0, 5: 1, 4: 4, 3: 7, 6: 7, 1: 9, 2: 13, 8: float("inf")}
 
 
 def _dijkstra(n, edges, src):
@@ -161,8 +159,7 @@ def _kosaraju(nodes, edges):
 
 def test_scc_fixture(prop_graph):
     c = as_dict(iterate.strongly_connected_components(prop_graph.vertices, prop_graph.edges), "id", "component")
-    assert c[1] == 1 and c[5] == 1
-    assert len(set(c.values())) == 11
+    assert c == {1: 1, 2: 1, 3: 1, 6: 1, 4: 4, 5: 5, 7: 7, 8: 8}
 
 
 def test_scc_matches_kosaraju(spark):

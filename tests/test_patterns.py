@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import patterns
 
-BASKETS = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z", "x z y r q t p"]
+BASKETS = ["milk tea jam", "milk tea", "tea jam egg", "egg", "milk jam tea egg", "rice"]
 
 
 def brute(baskets, support):
@@ -31,9 +31,9 @@ def test_itemsets_and_rules(spark):
     df = spark.createDataFrame([(b,) for b in BASKETS], "line string").select(patterns.basket_items(F.col("line")).alias("items"))
     got = {tuple(r["items"]): r["freq"] for r in patterns.frequent_itemsets(df, "items", 0.2).collect()}
     want = brute([b.split() for b in BASKETS], 0.2)
-    assert got == want and len(got) == 54
+    assert got == want and len(got) == 11
     rules = patterns.association_rules(df, "items", 0.2, 0.8).collect()
-    assert len(rules) == 85 and all(r.confidence == 1.0 for r in rules)
+    assert len(rules) == 5 and all(r.confidence == 1.0 for r in rules)
 
 
 def test_basket_items_odd_lines(spark):

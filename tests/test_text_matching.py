@@ -75,17 +75,17 @@ def test_terms_match_python(spark):
     assert got == {i: py_terms(s) for i, s in enumerate(ODD)}
 
 
-CORPUS = ["南京市龙池地铁站", "南京长江路", "南京市新街口", "南京市紫峰大厦", "长江大桥", "南京地区", "南京鼓楼区大润发", "上海市南京路99号"]
-QUERIES = ["六合区龙池地铁站", "南京鼓楼区长江路", "新街口", "紫峰大厦", "南京市长江大桥", "南京大润发", "北京地区", "南京市上海路99号"]
+# Made-up names of places, and ways to ask for them.
+CORPUS = ["青石巷书店", "红枫路 12 号", "北湖公园东门", "云岭茶馆", "Harbour Street 7", "红枫茶馆"]
+QUERIES = ["北湖公园", "云岭茶馆", "harbour 7", "红枫路 9 号", "沙滩"]
 
 
-def test_address_matching_fixture(spark):
+def test_best_place_for_each_query(spark):
     c = spark.createDataFrame(list(enumerate(CORPUS)), "id long, text string")
     q = spark.createDataFrame(list(enumerate(QUERIES)), "id long, text string")
     best = tx.best_match(q, "id", tx.tfidf(q, "id", "text"), tx.tfidf(c, "id", "text"))
     got = {r.id: (r.rid, r.score) for r in best.collect()}
-    assert got == {0: (0, 0.656906), 1: (6, 0.518584), 2: (2, 0.778874), 3: (3, 0.835578),
-                   4: (4, 0.774851), 5: (6, 0.466643), 6: (5, 0.815248), 7: (7, 0.518584)}
+    assert {q: best for q, (best, _) in got.items()} == {0: 2, 1: 3, 2: 4, 3: 1, 4: None}
     assert got == py_best(dict(enumerate(QUERIES)), dict(enumerate(CORPUS)))
 
 
