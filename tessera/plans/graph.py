@@ -394,6 +394,8 @@ SELECT l.src_id, l.dst_id, l.weight, (l.weight * 2)::INTEGER AS weight2, s.title
 FROM graph_links l LEFT JOIN t s ON s.node_id = l.src_id LEFT JOIN t d ON d.node_id = l.dst_id
 WHERE l.weight > 5"""
 
+PERSON_VERTICES_SQL = "SELECT DISTINCT node_id FROM graph_nodes WHERE kind = 'person'"
+
 PERSON_SUBGRAPH_SQL = """
 WITH p AS (SELECT DISTINCT node_id FROM graph_nodes WHERE kind = 'person')
 SELECT src_id, dst_id, weight, link_type FROM graph_links
