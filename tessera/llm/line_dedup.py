@@ -2,9 +2,10 @@
 
 1. Equal lines meet under two 64-bit hashes; the earliest occurrence stands for them.
 2. The signature of a distinct line is the ``BANDS`` smallest hashes of its long character
-   shingles (the letters of ``SPAN_WORDS`` words from every word start).  Lines that share one value are
+   shingles (the letters of four words from every word start).  Lines that share one value are
    candidates.
-3. Candidates are verified by the exact Jaccard similarity of their five-character shingles.
+3. Candidates of similar length are verified by the exact Jaccard similarity of their
+   five-character shingles.
 4. Union-find joins verified pairs; the earliest line of each component stays.
 """
 
@@ -20,11 +21,12 @@ SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 BANDS = 5
 SLOTS = 1 << 22
-SPAN_WORDS = 4
 PLAIN = 40
 LONG_SHINGLE = 12
-# Lines of a document are numbered below this, so that one number orders all lines.
+# Lines of a document are numbered below this, and no line is longer.
 LINE_SPAN = 1 << 31
+# First characters of the shingles that are compared before all others.
+SAMPLED = "[ e]"
 
 
 def signature(line: Column, bands: int = BANDS) -> Column:
@@ -34,8 +36,11 @@ def signature(line: Column, bands: int = BANDS) -> Column:
     spaces, uses the shingles of ``LONG_SHINGLE`` characters from every position instead.
     """
 
+    def joined(parts: Column, step: int) -> Column:
+        return F.transform(parts, lambda x, i: F.xxhash64(x, F.get(parts, i + step)))
+
     def shingles(w: Column) -> Column:
-        return F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SPAN_WORDS)]))
+        return let(joined(w, 1), lambda pairs: joined(pairs, 2))
 
     dense = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x))
     hashes = let(F.split(line, " "), lambda w: F.when(F.size(w) * PLAIN < F.length(line), dense).otherwise(shingles(w)))
@@ -48,6 +53,24 @@ def shingle_set(line: Column, size: int = SHINGLE_CHARS) -> Column:
     return F.array_distinct(F.transform(F.when(F.length(line) < size, F.array(line)).otherwise(parts), lambda x: F.xxhash64(x)))
 
 
+def maybe_similar(a: Column, b: Column, least: float = SIMILARITY, size: int = SHINGLE_CHARS) -> Column:
+    """False only for lines whose Jaccard similarity is below ``least``.
+
+    Sets with that similarity differ in at most ``1 / least - 1`` times the size of the smaller
+    one.  Most other lines already exceed this in the few shingles with a ``SAMPLED`` beginning,
+    even without that character.
+    """
+
+    def sample(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(f"(?s){SAMPLED}(?=(.{{{size - 1}}}))"), F.lit(1))
+
+    differ = let(
+        F.struct(sample(a).alias("a"), sample(b).alias("b")),
+        lambda s: F.size(F.array_except(s["a"], s["b"])) + F.size(F.array_except(s["b"], s["a"])),
+    )
+    return least * differ <= (1 - least) * F.least(F.length(a), F.length(b)) + 1e-6
+
+
 def similar(a: Column, b: Column, least: float = SIMILARITY) -> Column:
     """Whether two lines have a Jaccard similarity of at least ``least``."""
     return let(
@@ -59,12 +82,22 @@ def similar(a: Column, b: Column, least: float = SIMILARITY) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document, number and place in the order of all lines."""
+    """Every line with a word: its document and number, and ``at``.
+
+    ``at`` orders all lines by document and number; its last part is the length of the line.
+    """
     lines = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         F.posexplode(F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)).alias("no", "line"),
     ).where(F.col("line").rlike(f"[^{SPACE[1:-1]}]"))
-    return lines.withColumn("at", (F.col("id").cast("decimal(20,0)") * LINE_SPAN + F.col("no")).cast("decimal(38,0)"))
+    low = F.col("no").cast("long") * LINE_SPAN + F.length("line")
+    return lines.withColumn("at", (F.col("id").cast("decimal(19,0)") * F.lit(LINE_SPAN * LINE_SPAN) + low).cast("decimal(38,0)"))
+
+
+def _close_lengths(a: str, b: str, least: float) -> Column:
+    """Whether the lengths of two lines, given by their places, allow them to be similar."""
+    x, y = (F.pmod(F.col(c), F.lit(LINE_SPAN)).cast("long") for c in (a, b))
+    return F.least(x, y) >= least * F.greatest(x, y) - SHINGLE_CHARS
 
 
 def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -77,13 +110,16 @@ def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi").join(wanted, key)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose lines are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs of places ``(a, b)`` whose lines are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+    texts = _matching(_occurrences(docs).select(F.col("at").alias("v"), "line"), written(wanted, "line_dedup"), "v")
+    texts = written(texts.dropDuplicates(["v"]), "line_dedup")
     both = pairs.join(texts.select(F.col("v").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("v").alias("b"), F.col("line").alias("y")), "b"
     )
-    near = F.least(F.length("x"), F.length("y")) >= least * F.greatest(F.length("x"), F.length("y")) - SHINGLE_CHARS
-    return written(both.where(near).where(similar(F.col("x"), F.col("y"), least)).select("a", "b"), "line_dedup")
+    alike = both.where(maybe_similar(F.col("x"), F.col("y"), least)).where(similar(F.col("x"), F.col("y"), least))
+    return written(alike.select("a", "b"), "line_dedup")
 
 
 def _buckets(keys: Column) -> Column:
@@ -109,7 +145,7 @@ def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Only lines that occur twice or more, or repeat a similar one, have a row.
 
     A signature value shared by very many lines never yields all their pairs.  Each line is
-    first compared with the first line of one bucket.  Where that leaves lines of different
+    first compared with the first line of one bucket whose length is close to its own.  Where that leaves lines of different
     components in a bucket, each is compared with the first line of all its buckets, which are
     then formed by every one, two and three shared values.  The more values a bucket asks for,
     the more its lines are alike, so similar lines meet through its first line.
@@ -124,14 +160,13 @@ def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     values = F.array_compact(F.array(*names))
     keys = distinct.select("v", F.explode(values).alias("key"))
-    first = written(keys.groupBy("key").agg(F.min("v").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "line_dedup")
-    keys = written(_matching(keys, first, "key"), "line_dedup")
-    wanted = keys.select("v").distinct()
-    texts = _matching(_occurrences(docs).select(F.col("at").alias("v"), "line"), wanted, "v").dropDuplicates(["v"])
-    texts = written(texts, "line_dedup")
-
-    once = keys.where("v != first").groupBy("v").agg(F.min("first").alias("b")).select(F.col("v").alias("a"), "b")
-    links = _verified(once, texts, least)
+    shared = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "line_dedup")
+    keys = written(_matching(keys, shared, "key"), "line_dedup")
+    keys = written(keys.join(keys.groupBy("key").agg(F.min("v").alias("first")), "key"), "line_dedup")
+
+    near = keys.where("v != first").where(_close_lengths("v", "first", least))
+    once = written(near.groupBy("v").agg(F.min("first").alias("b")).select(F.col("v").alias("a"), "b"), "line_dedup")
+    links = _verified(once, docs, least)
     labels = connected_components(links).withColumnRenamed("vertex", "v")
     tagged = written(keys.join(labels, "v", "left").withColumn("label", F.coalesce("component", "v")).drop("component"), "line_dedup")
 
@@ -140,10 +175,11 @@ def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     mixed = tagged.join(apart, "key", "left_semi").groupBy("v", "label").agg(F.array_sort(F.collect_set("key")).alias("keys"))
     buckets = written(mixed.select("v", "label", F.explode(_buckets(F.col("keys"))).alias("bucket")), "line_dedup")
     heads = buckets.groupBy("bucket").agg(F.min("v").alias("b"), F.min("label").alias("x"), F.max("label").alias("y"))
-    others = buckets.join(heads.where("x != y").select("bucket", "b"), "bucket").where("v != b").select("v", "label", "b").distinct()
+    others = buckets.join(heads.where("x != y").select("bucket", "b"), "bucket").where("v != b")
+    others = others.where(_close_lengths("v", "b", least)).select("v", "label", "b").distinct()
     head_labels = mixed.select(F.col("v").alias("b"), F.col("label").alias("head"))
     pairs = others.join(head_labels, "b").where("label != head").select(F.col("v").alias("a"), "b")
-    more = _verified(pairs.join(once, ["a", "b"], "left_anti"), texts, least)
+    more = _verified(written(pairs.join(once, ["a", "b"], "left_anti"), "line_dedup"), docs, least)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("vertex", "v")
     kept = distinct.select("k1", "k2", "v", "n").join(groups, "v", "left").where("n > 1 or component is not null")
     return written(kept.select("k1", "k2", F.coalesce("component", "v").alias("kept")), "line_dedup")
@@ -153,7 +189,8 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Find the lines of every document that repeat an earlier line of the corpus.
 
     ``docs`` needs integer ``doc_id`` and ``text``; other columns are ignored.  A line repeats
-    another if it is in the same component of lines at least ``least`` similar; earlier means
+    another if it is in the same component of lines at least ``least`` similar, in shingles and in
+    length; earlier means
     smaller ``doc_id``, then line number.  Returns one row for each input row: ``doc_id``,
     ``n_removed`` and ``removed``, the numbers of the repeated lines from 0, in order.  Lines
     without a word never repeat; null and empty texts have none.  Rows with the same ``doc_id``

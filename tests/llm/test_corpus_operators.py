@@ -170,3 +170,17 @@ def test_toxicity_learns_held_out_words(spark):
     got = [r for r in toxicity.toxicity_scores(docs, labels).collect() if r.held_out and r.doc_id < 600]
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in got) > 0.95 * len(got)
     assert toxicity.toxicity_scores(docs, labels.limit(0)).where("predicted = 1").count() == 0
+
+
+def test_cheap_line_check_never_rejects_similar_lines(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        a = prose(i, rnd.randint(1, 40))
+        b = list(a)
+        for _ in range(rnd.randint(0, len(a) // 12 + 1)):
+            b[rnd.randrange(len(b))] = rnd.choice("aeo é")
+        rows.append((a, "".join(b)))
+    pairs = spark.createDataFrame(rows, "x string, y string")
+    got = pairs.select(line_dedup.similar(pairs.x, pairs.y).alias("similar"), line_dedup.maybe_similar(pairs.x, pairs.y).alias("maybe")).collect()
+    assert any(r.similar for r in got) and not any(r.similar and not r.maybe for r in got)
