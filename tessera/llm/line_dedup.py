@@ -1,11 +1,9 @@
 """Fuzzy line deduplication over a whole corpus, in DataFrame operations only.
 
 1. Equal lines meet under two 64-bit hashes; the earliest occurrence stands for them.
-2. The signature of a distinct line is the ``BANDS`` smallest hashes of its long character
-   shingles (the letters of four words from every word start).  Lines that share one value are
-   candidates.
-3. Candidates of similar length are verified by the exact Jaccard similarity of their
-   five-character shingles.
+2. The signature of a distinct line is the ``BANDS`` smallest hashes of its character shingles
+   from every position.  Lines that share one value are candidates.
+3. Candidates are verified by the exact Jaccard similarity of their five-character shingles.
 4. Union-find joins verified pairs; the earliest line of each component stays.
 """
 
@@ -19,38 +17,54 @@ from tessera.llm.components import connected_components
 
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
-BANDS = 5
+BANDS = 8
 SLOTS = 1 << 22
-PLAIN = 40
-LONG_SHINGLE = 12
-# Lines of a document are numbered below this, and no line is longer.
+# A signature joins so many adjacent shingles, unless the line has fewer than FEW different ones.
+JOINED = 3
+FEW = 16
+# Buckets of up to so many lines are compared pair by pair.
+SMALL = 8
+# Shingles are ranked by how often their hashes occur, folded into so many counters.
+COUNTERS = 1 << 18
+# Lines of a document are numbered below this.
 LINE_SPAN = 1 << 31
 # First characters of the shingles that are compared before all others.
 SAMPLED = "[ e]"
 
 
 def signature(line: Column, bands: int = BANDS) -> Column:
-    """The smallest hashes of the long character shingles of a line.
+    """The number of different shingles of a line, followed by its signature.
 
-    A line with fewer than one space in ``PLAIN`` characters, such as text of a script without
-    spaces, uses the shingles of ``LONG_SHINGLE`` characters from every position instead.
+    The signature holds the smallest hashes of ``JOINED`` adjacent shingles from every position.
+    A line with fewer than ``FEW`` different shingles uses single ones; one that can be similar to
+    such a line and is not among them has half of its values from either kind.
     """
 
-    def joined(parts: Column, step: int) -> Column:
-        return F.transform(parts, lambda x, i: F.xxhash64(x, F.get(parts, i + step)))
+    def smallest(hashes: Column, n: int) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, n)
 
-    def shingles(w: Column) -> Column:
-        return let(joined(w, 1), lambda pairs: joined(pairs, 2))
+    def keys(h: Column, size: Column) -> Column:
+        last = F.greatest(F.size(h) - SHINGLE_CHARS * (JOINED - 1), F.lit(0))
+        wide = F.transform(
+            F.slice(h, F.lit(1), last), lambda x, i: F.xxhash64(x, *[F.get(h, i + SHINGLE_CHARS * k) for k in range(1, JOINED)])
+        )
+        both = F.concat(smallest(h, bands // 2), smallest(wide, bands - bands // 2))
+        return F.when(size < FEW, smallest(h, bands)).when(size * SIMILARITY < FEW, both).otherwise(smallest(wide, bands))
 
-    dense = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x))
-    hashes = let(F.split(line, " "), lambda w: F.when(F.size(w) * PLAIN < F.length(line), dense).otherwise(shingles(w)))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, bands)
+    return let(
+        _hashes(line), lambda h: let(F.size(F.array_distinct(h)), lambda size: F.concat(F.array(size.cast("long")), keys(h, size)))
+    )
+
+
+def _hashes(line: Column, size: int = SHINGLE_CHARS) -> Column:
+    """Hashes of the ``size``-character shingles from every position; a shorter line is one shingle."""
+    parts = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1))
+    return F.transform(F.when(F.length(line) < size, F.array(line)).otherwise(parts), lambda x: F.xxhash64(x))
 
 
 def shingle_set(line: Column, size: int = SHINGLE_CHARS) -> Column:
     """Distinct hashes of all ``size``-character shingles; a shorter line is one shingle."""
-    parts = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(F.when(F.length(line) < size, F.array(line)).otherwise(parts), lambda x: F.xxhash64(x)))
+    return F.array_distinct(_hashes(line, size))
 
 
 def maybe_similar(a: Column, b: Column, least: float = SIMILARITY, size: int = SHINGLE_CHARS) -> Column:
@@ -82,22 +96,17 @@ def similar(a: Column, b: Column, least: float = SIMILARITY) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document and number, and ``at``.
-
-    ``at`` orders all lines by document and number; its last part is the length of the line.
-    """
+    """Every line with a word: its document and number, and ``at``, which orders lines by both."""
     lines = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         F.posexplode(F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)).alias("no", "line"),
     ).where(F.col("line").rlike(f"[^{SPACE[1:-1]}]"))
-    low = F.col("no").cast("long") * LINE_SPAN + F.length("line")
-    return lines.withColumn("at", (F.col("id").cast("decimal(19,0)") * F.lit(LINE_SPAN * LINE_SPAN) + low).cast("decimal(38,0)"))
+    return lines.withColumn("at", (F.col("id").cast("decimal(19,0)") * F.lit(LINE_SPAN) + F.col("no")).cast("decimal(38,0)"))
 
 
-def _close_lengths(a: str, b: str, least: float) -> Column:
-    """Whether the lengths of two lines, given by their places, allow them to be similar."""
-    x, y = (F.pmod(F.col(c), F.lit(LINE_SPAN)).cast("long") for c in (a, b))
-    return F.least(x, y) >= least * F.greatest(x, y) - SHINGLE_CHARS
+def _close_sizes(a: str, b: str, least: float) -> Column:
+    """Whether lines with so many different shingles can be similar."""
+    return F.least(a, b) >= least * F.greatest(a, b) - 1e-6
 
 
 def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -110,11 +119,14 @@ def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi").join(wanted, key)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Those of the pairs of places ``(a, b)`` whose lines are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+def _texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines at the places ``v``."""
     texts = _matching(_occurrences(docs).select(F.col("at").alias("v"), "line"), written(wanted, "line_dedup"), "v")
-    texts = written(texts.dropDuplicates(["v"]), "line_dedup")
+    return written(texts.dropDuplicates(["v"]), "line_dedup")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs of places ``(a, b)`` whose lines are similar enough."""
     both = pairs.join(texts.select(F.col("v").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("v").alias("b"), F.col("line").alias("y")), "b"
     )
@@ -122,21 +134,43 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return written(alike.select("a", "b"), "line_dedup")
 
 
-def _buckets(keys: Column) -> Column:
-    """Hashes of every one, two and three of a line's sorted signature values."""
-    one = F.transform(keys, lambda x: F.xxhash64(x))
-    two = F.flatten(F.transform(keys, lambda x: F.transform(F.filter(keys, lambda y: y > x), lambda y: F.xxhash64(x, y))))
-    three = F.flatten(
-        F.flatten(
-            F.transform(
-                keys,
-                lambda x: F.transform(
-                    F.filter(keys, lambda y: y > x), lambda y: F.transform(F.filter(keys, lambda z: z > y), lambda z: F.xxhash64(x, y, z))
-                ),
-            )
-        )
-    )
-    return F.concat(one, two, three)
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+
+
+def _mixed(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """``keys`` of the buckets that hold lines of several components, with the ``label`` of each."""
+    labels = connected_components(links).withColumnRenamed("vertex", "v")
+    tagged = keys.join(labels, "v", "left").withColumn("label", F.coalesce("component", "v")).drop("component")
+    tagged = written(tagged, "line_dedup")
+    apart = tagged.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
+    return written(tagged.join(apart, "key", "left_semi"), "line_dedup")
+
+
+def _other(rows: DataFrame) -> DataFrame:
+    """``rows`` with all columns but ``key`` renamed for a join with themselves."""
+    return rows.select("key", *[F.col(c).alias(f"{c}2") for c in rows.columns if c != "key"])
+
+
+def _rare_meetings(mixed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of lines of different components that share a bucket and can be similar.
+
+    With the shingles of every line in one order, similar lines share one of their first
+    ``1 - least``.  Rare ones come first, so a passage common to many lines brings few together.
+    """
+    shingles = texts.select("v", F.explode(shingle_set(F.col("line"))).alias("h")).withColumn("slot", F.pmod("h", F.lit(COUNTERS)))
+    often = written(shingles.groupBy("slot").agg(F.count("*").alias("often")), "line_dedup")
+    ranked = shingles.join(F.broadcast(often), "slot").groupBy("v").agg(F.array_sort(F.collect_list(F.struct("often", "h"))).alias("hs"))
+    size = F.size("hs")
+    first = ranked.select("v", F.posexplode(F.slice("hs", F.lit(1), size - F.ceil(least * size - 1e-6).cast("int") + 1)).alias("no", "h"))
+    rows = mixed.join(first, "v").select(F.xxhash64("key", "h.h").alias("key"), "v", "label", "size", "no")
+    rows = written(rows, "line_dedup")
+    rows = written(_matching(rows, rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"), "line_dedup")
+    # What follows the first shared shingle bounds the number of shared ones.
+    shared = F.least(F.col("size") - F.col("no"), F.col("size2") - F.col("no2"))
+    enough = shared * (1 + least) >= least * (F.col("size") + F.col("size2")) - 1e-6
+    met = rows.join(_other(rows), "key").where(F.col("v") > F.col("v2")).where("label != label2").where(enough)
+    return written(met.select(F.col("v").alias("a"), F.col("v2").alias("b")).distinct(), "line_dedup")
 
 
 def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -145,42 +179,44 @@ def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Only lines that occur twice or more, or repeat a similar one, have a row.
 
     A signature value shared by very many lines never yields all their pairs.  Each line is
-    first compared with the first line of one bucket whose length is close to its own.  Where that leaves lines of different
-    components in a bucket, each is compared with the first line of all its buckets, which are
-    then formed by every one, two and three shared values.  The more values a bucket asks for,
-    the more its lines are alike, so similar lines meet through its first line.
+    first compared with the first line of one bucket.  Where that leaves lines of different
+    components in a bucket, small buckets are compared pair by pair, and the lines of large ones
+    with the first line of each.  Lines of large buckets that are still apart are compared if they
+    also share a rare shingle, which similar lines always do.
     """
     names = [f"s{i}" for i in range(BANDS)]
     lines = _occurrences(docs).select(
         "at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), signature(F.col("line")).alias("signature")
     )
-    lines = lines.select("at", "k1", "k2", *[F.get("signature", F.lit(i)).alias(s) for i, s in enumerate(names)])
-    distinct = lines.groupBy("k1", "k2").agg(F.min("at").alias("v"), F.count("*").alias("n"), *[F.min(s).alias(s) for s in names])
+    lines = lines.select("at", "k1", "k2", *[F.get("signature", F.lit(i)).alias(s) for i, s in enumerate(["size", *names])])
+    distinct = lines.groupBy("k1", "k2").agg(
+        F.min("at").alias("v"), F.count("*").alias("n"), F.min("size").alias("size"), *[F.min(s).alias(s) for s in names]
+    )
     distinct = written(distinct, "line_dedup")
 
-    values = F.array_compact(F.array(*names))
-    keys = distinct.select("v", F.explode(values).alias("key"))
-    shared = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "line_dedup")
+    keys = distinct.select("v", "size", F.explode(F.array_compact(F.array(*names))).alias("key"))
+    shared = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "line_dedup")
     keys = written(_matching(keys, shared, "key"), "line_dedup")
-    keys = written(keys.join(keys.groupBy("key").agg(F.min("v").alias("first")), "key"), "line_dedup")
+    heads = keys.groupBy("key").agg(F.min(F.struct("v", "size")).alias("head"))
+    keys = written(keys.join(heads, "key").select("key", "v", "size", "n", F.col("head.v").alias("first"), F.col("head.size").alias("first_size")), "line_dedup")
 
-    near = keys.where("v != first").where(_close_lengths("v", "first", least))
+    near = keys.where("v != first").where(_close_sizes("size", "first_size", least))
     once = written(near.groupBy("v").agg(F.min("first").alias("b")).select(F.col("v").alias("a"), "b"), "line_dedup")
-    links = _verified(once, docs, least)
-    labels = connected_components(links).withColumnRenamed("vertex", "v")
-    tagged = written(keys.join(labels, "v", "left").withColumn("label", F.coalesce("component", "v")).drop("component"), "line_dedup")
-
-    heads = tagged.where("v = first").select("key", F.col("label").alias("head"))
-    apart = tagged.join(heads, "key").where("label != head").select("key").distinct()
-    mixed = tagged.join(apart, "key", "left_semi").groupBy("v", "label").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-    buckets = written(mixed.select("v", "label", F.explode(_buckets(F.col("keys"))).alias("bucket")), "line_dedup")
-    heads = buckets.groupBy("bucket").agg(F.min("v").alias("b"), F.min("label").alias("x"), F.max("label").alias("y"))
-    others = buckets.join(heads.where("x != y").select("bucket", "b"), "bucket").where("v != b")
-    others = others.where(_close_lengths("v", "b", least)).select("v", "label", "b").distinct()
-    head_labels = mixed.select(F.col("v").alias("b"), F.col("label").alias("head"))
-    pairs = others.join(head_labels, "b").where("label != head").select(F.col("v").alias("a"), "b")
-    more = _verified(written(pairs.join(once, ["a", "b"], "left_anti"), "line_dedup"), docs, least)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("vertex", "v")
+    links = _verified(once, _texts(_ends(once), docs), least)
+
+    mixed = _mixed(keys, links)
+    small = mixed.where(F.col("n") <= SMALL).select("key", "v", "label", "size")
+    pairs = small.join(_other(small), "key").where(F.col("v") > F.col("v2")).where("label != label2").where(_close_sizes("size", "size2", least))
+    pairs = pairs.select(F.col("v").alias("a"), F.col("v2").alias("b"))
+    large = mixed.where(F.col("n") > SMALL)
+    to_heads = large.where("v != first").where(_close_sizes("size", "first_size", least)).select(F.col("v").alias("a"), F.col("first").alias("b"))
+    pairs = written(pairs.unionByName(to_heads).distinct().join(once, ["a", "b"], "left_anti"), "line_dedup")
+    links = links.unionByName(_verified(pairs, _texts(_ends(pairs), docs), least))
+
+    large = _mixed(large.drop("label"), links)
+    texts = _texts(large.select("v").distinct(), docs)
+    links = links.unionByName(_verified(_rare_meetings(large, texts, least), texts, least))
+    groups = connected_components(links).withColumnRenamed("vertex", "v")
     kept = distinct.select("k1", "k2", "v", "n").join(groups, "v", "left").where("n > 1 or component is not null")
     return written(kept.select("k1", "k2", F.coalesce("component", "v").alias("kept")), "line_dedup")
 
@@ -189,8 +225,7 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Find the lines of every document that repeat an earlier line of the corpus.
 
     ``docs`` needs integer ``doc_id`` and ``text``; other columns are ignored.  A line repeats
-    another if it is in the same component of lines at least ``least`` similar, in shingles and in
-    length; earlier means
+    another if it is in the same component of lines at least ``least`` similar; earlier means
     smaller ``doc_id``, then line number.  Returns one row for each input row: ``doc_id``,
     ``n_removed`` and ``removed``, the numbers of the repeated lines from 0, in order.  Lines
     without a word never repeat; null and empty texts have none.  Rows with the same ``doc_id``

@@ -112,6 +112,48 @@ def test_similar_lines_keep_the_first(spark):
     assert [r.removed for r in got] == [[], [1], [0, 2], []]
 
 
+def shingles(line):
+    return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
+
+
+def letters(rnd, low, high):
+    return "".join(rnd.choice("abcdeilnorstu") for _ in range(rnd.randint(low, high)))
+
+
+def repeats_found(spark, lines):
+    """How many lines have an earlier similar one, and how many of these are found."""
+    got = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    found = {r.doc_id for r in got.where("n_removed > 0").collect()}
+    sets = [shingles(x) for x in lines]
+    expected = {i for i, s in enumerate(sets) if any(len(s & t) >= 0.8 * len(s | t) for t in sets[:i] if 0.8 * len(s) <= len(t) <= 1.25 * len(s))}
+    assert found <= expected
+    return len(expected), len(found)
+
+
+def test_similar_lines_with_a_common_passage_meet(spark):
+    rnd = random.Random(31)
+    notice = prose(32, 30)
+    lines = [notice + " " + " ".join(letters(rnd, 2, 9) for _ in range(10)) for _ in range(600)]
+    lines += [x[:-3] + "xyz" for x in lines[100:400]]
+    expected, found = repeats_found(spark, lines)
+    assert expected >= 300 and found == expected
+
+
+def test_similar_lines_of_long_words_meet(spark):
+    rnd = random.Random(33)
+    lines = [" ".join(letters(rnd, 20, 35) for _ in range(8)) for _ in range(400)]
+    for x in lines[:400]:
+        at = [rnd.randrange(len(x)) for _ in range(3)]
+        lines.append("".join("z" if i in at else c for i, c in enumerate(x)))
+    expected, found = repeats_found(spark, lines)
+    assert expected >= 350 and found >= 0.995 * expected
+
+
+def test_repeated_phrases_are_similar_at_any_length(spark):
+    phrase = "all good things come in threes, "
+    assert repeats_found(spark, [phrase * 5, phrase * 10, "-----", "-" * 30]) == (2, 2)
+
+
 def test_fingerprint_likeness(spark):
     texts = [prose(20, 300), prose(21, 300), prose(21, 300), ""]
     got = fingerprints.compare_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
