@@ -1,40 +1,41 @@
-"""Licence scan: known licence sentences, then ordered rules over their identifiers."""
+"""Licence scan: known licence phrases, then ordered rules over their identifiers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Normalised sentence (lower case, runs of other characters than a-z and 0-9 as one space)
-# and its identifier.
-SENTENCES = {
-    "licensed under the apache license version 2 0": "apache-2.0-grant",
-    "licensed under the apache license version 2 0 the license": "apache-2.0-grant",
-    "you may not use this file except in compliance with the license": "apache-2.0-comply",
+# Normalised phrase (lower case, runs of other characters than a-z and 0-9 as one space), as a
+# regular expression, and its identifier.  Earlier ones win where two begin at the same word.
+UNDER = "(?:licensed|released|distributed|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+GPL = "(?:gnu general public license|gnu gpl|gpl)"
+PHRASES = {
+    UNDER + "apache(?: software)? license(?: version)? (?:v )?v?2(?: 0)?": "apache-2.0-grant",
+    "you may not use this (?:file|work|software) except in compliance with the license": "apache-2.0-comply",
     "you may obtain a copy of the license at": "license-copy-at",
-    "released under the mit license": "mit-grant",
-    "licensed under the mit license": "mit-grant",
+    UNDER + "(?:mit|expat) license": "mit-grant",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files the software to deal in the software without restriction": "mit-permission",
     "the above copyright notice and this permission notice shall be included in all copies or substantial "
     "portions of the software": "mit-notice",
-    "this work is licensed under the gnu general public license version 2": "gpl-2.0-grant",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0-grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation": "gpl-terms",
+    UNDER + GPL + " (?:version )?v?2(?: 0)?": "gpl-2.0-grant",
+    UNDER + GPL + " (?:version )?v?3(?: 0)?": "gpl-3.0-grant",
+    "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license": "gpl-2.0-grant",
+    "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license": "gpl-3.0-grant",
+    "under the terms of the gnu general public license(?: version [23])? as published by the free software foundation": "gpl-terms",
     "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met": "bsd-conditions",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "neither the name of (?:[a-z0-9]+ ){1,12}?(?:nor the names of its contributors )?may be used to endorse or "
     "promote products derived from this software without specific prior written permission": "bsd-no-endorsement",
-    "licensed under cc by 4 0": "cc-by-4.0-grant",
-    "licensed under cc by sa 4 0": "cc-by-sa-4.0-grant",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0-grant",
-    "licensed under cc0 1 0": "cc0-1.0-grant",
+    UNDER + "cc by 4 0": "cc-by-4.0-grant",
+    UNDER + "cc by sa 4 0": "cc-by-sa-4.0-grant",
+    UNDER + "cc by nc 4 0": "cc-by-nc-4.0-grant",
+    UNDER + "cc0 1 0": "cc0-1.0-grant",
     "all rights reserved": "all-rights-reserved",
 }
 
 # Licence and the identifiers that must follow one another, with up to GAP other known
-# sentences between two of them.  Earlier rules win as the main licence.
+# phrases between two of them.  Earlier rules win as the main licence.
 RULES = (
     ("Apache-2.0", ("apache-2.0-grant",)),
     ("MIT", ("mit-grant",)),
@@ -52,27 +53,26 @@ RULES = (
 )
 GAP = 2
 
-# Every known sentence holds one of these, so other texts need no splitting.
-TRIGGER = "(?i)licensed|license|permission|permitted|rights reserved"
+# Every known phrase holds one of these, so other texts need no search.
+TRIGGER = r"(?i)(?:licensed|released|distributed|available|provided)\W+under|license|permission|permitted|rights\W+reserved"
 
 
-def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the known sentences of a text, in order.
+def sentence_ids(text: Column, phrases: dict[str, str] = PHRASES) -> Column:
+    """Identifiers of the known phrases of a text, in order, however its lines are wrapped."""
+    plain = F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")
+    hits = F.regexp_extract_all(plain, F.lit(rf"\b(?:{'|'.join(phrases)})\b"), F.lit(0))
 
-    A sentence ends at a line feed or at ``.``, ``!`` or ``?`` before white space.
-    """
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    parts = F.split(F.lower(text), r"\n|(?<=[.!?:])\s+")
-    plain = F.transform(parts, lambda s: F.btrim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    ids = F.filter(F.transform(F.filter(plain, lambda s: s.isin(list(sentences))), lambda s: known[s]), lambda i: i.isNotNull())
-    return F.when(text.rlike(TRIGGER), ids).otherwise(F.array().cast("array<string>"))
+    def known(hit: Column) -> Column:
+        return F.coalesce(*[F.when(hit.rlike(f"^(?:{p})$"), F.lit(i)) for p, i in phrases.items()])
+
+    return F.when(text.rlike(TRIGGER), F.transform(hits, known)).otherwise(F.array().cast("array<string>"))
 
 
 def license_scan(docs: DataFrame, rules: tuple = RULES, gap: int = GAP) -> DataFrame:
     """Recognise the licences that each document declares.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row for
-    each input row: ``doc_id``, ``sentence_ids`` (known licence sentences in order),
+    each input row: ``doc_id``, ``sentence_ids`` (known licence phrases in order),
     ``licenses`` (every licence whose rule matches, in rule order) and ``license`` (the first
     of them, null if there is none).  A null or empty text declares nothing.
     """

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -82,6 +83,31 @@ def test_license_rules(spark):
     assert [r.license for r in got] == ["MIT", "Apache-2.0", None]
 
 
+def test_license_texts_in_any_layout(spark):
+    mit = (
+        "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, '
+        "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, subject to the following conditions:\n\n"
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+    )
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice."
+    )
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    )
+    texts = [mit, gpl, bsd, apache, "This file is licensed under the MIT License."]
+    texts += ["\n".join("# " + x for x in textwrap.wrap(t, 60)) for t in texts]
+    got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.license for r in got] == ["MIT", "GPL-3.0", "BSD-2-Clause", "Apache-2.0", "MIT"] * 2
+
+
 def test_repeated_bytes(docs):
     n = suffix_dedup.LENGTH
     data = [(t or "").encode() for t in TEXTS]
