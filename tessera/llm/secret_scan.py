@@ -23,11 +23,9 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 # Character class of a candidate, and the window entropy in bits from which it is reported.
 CLASSES = (("^[0-9a-fA-F-]+$", 3.0), ("^[A-Za-z0-9+/_-]+$", 3.8))
-# Strings that look random but are known to be harmless: UUIDs and documented sample keys.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|x{6,}",
-)
+# Strings that look random but are known to be harmless: UUIDs, and path parts with a sample word.
+UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+SAMPLE = r"(?i)(?<![^/])[^/]*?(?:example|sample|placeholder|x{6,})[^/]*"
 
 
 def _found(text: Column, pattern: str, kind: str, value_group: int | None = None, min_value: int = 0) -> Column:
@@ -105,13 +103,15 @@ def peak_entropy(s: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(hit: Column) -> Column:
-    dense = F.lit(False)
-    for chars, bits in reversed(CLASSES):
-        dense = F.when(hit.rlike(chars), let(peak_entropy(hit), lambda e: e >= bits)).otherwise(dense)
-    allowed = F.lit(False)
-    for p in ALLOWED:
-        allowed = allowed | hit.rlike(p)
-    return hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & ~allowed & dense
+    """Whether a candidate, or what is left of it without its sample parts, looks random."""
+
+    def random(s: Column) -> Column:
+        dense = F.lit(False)
+        for chars, bits in reversed(CLASSES):
+            dense = F.when(s.rlike(chars), let(peak_entropy(s), lambda e: e >= bits)).otherwise(dense)
+        return s.rlike("[0-9]") & s.rlike("[A-Za-z]") & ~s.rlike(UUID) & dense
+
+    return F.exists(F.split(F.regexp_replace(hit, SAMPLE, "\n"), "/?\n/?"), random)
 
 
 def secret_scan(docs: DataFrame) -> DataFrame:

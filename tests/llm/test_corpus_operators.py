@@ -77,6 +77,13 @@ def test_secrets_are_found_and_known_samples_suppressed(spark):
     assert got == ["assign:2:26,access:28:48", "assign:12:39,hex:19:39", "entropy:4:27", ""]
 
 
+def test_secrets_behind_a_sample_path_are_found(spark):
+    # Made-up credentials.
+    texts = ["/example/q9Zx7Lk2Vb8Nm4Tr6Yw1Pc5", "/data/exampleq9Zx7Lk2Vb8Nm4Tr6Yw1"]
+    got = secret_scan.secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.spans for r in got] == ["entropy:0:32", ""]
+
+
 def test_license_rules(spark):
     texts = ["Intro.\nReleased under the MIT License.\nMore", "Licensed under the Apache License, Version 2.0. All rights reserved.", "no licence here"]
     got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
