@@ -12,6 +12,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import fingerprints, licenses, line_dedup, mixing, pieces, quality, secret_scan, simhash, suffix_dedup, toxicity
 from tessera.llm.components import connected_components
 
@@ -187,6 +188,17 @@ def test_repeated_phrases_are_similar_at_any_length(spark):
     assert repeats_found(spark, [phrase * 5, phrase * 10, "-----", "-" * 30]) == (2, 2)
 
 
+def test_documents_without_an_id_are_judged_one_by_one(spark):
+    lines = [prose(50 + i, 60) for i in range(5)]
+    texts = [lines[0] + "\n" + lines[1], lines[2] + "\n" + lines[0], lines[3], lines[4]]
+    docs = spark.createDataFrame([(None, texts[0], "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "a")], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_lines(spark, docs.coalesce(1), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([texts[0], lines[2], *texts[2:]])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(zip([0, 0, 7, 7], texts))
+    assert corpus_pipeline.mix(spark, docs, "").count() == 4
+
+
 def test_fingerprint_likeness(spark):
     texts = [prose(20, 300), prose(21, 300), prose(21, 300), ""]
     got = fingerprints.compare_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
