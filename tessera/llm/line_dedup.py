@@ -160,7 +160,7 @@ def _rare_meetings(mixed: DataFrame, texts: DataFrame, least: float) -> DataFram
     """
     shingles = texts.select("v", F.explode(shingle_set(F.col("line"))).alias("h")).withColumn("slot", F.pmod("h", F.lit(COUNTERS)))
     often = written(shingles.groupBy("slot").agg(F.count("*").alias("often")), "line_dedup")
-    ranked = shingles.join(F.broadcast(often), "slot").groupBy("v").agg(F.array_sort(F.collect_list(F.struct("often", "h"))).alias("hs"))
+    ranked = shingles.join(F.broadcast(often), "slot").groupBy("v").agg(F.sort_array(F.collect_list(F.struct("often", "h"))).alias("hs"))
     size = F.size("hs")
     first = ranked.select("v", F.posexplode(F.slice("hs", F.lit(1), size - F.ceil(least * size - 1e-6).cast("int") + 1)).alias("no", "h"))
     rows = mixed.join(first, "v").select(F.xxhash64("key", "h.h").alias("key"), "v", "label", "size", "no")
