@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import fingerprints, licenses, line_dedup, mixing, pieces, quality, secret_scan, simhash, suffix_dedup, toxicity
+from tessera.llm import fingerprints, licenses, line_dedup, mixing, packing, pieces, quality, secret_scan, simhash, suffix_dedup, toxicity
 from tessera.sources.tables import read_table
 
 
@@ -58,3 +58,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document."""
     return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of each document's tokens in training sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
