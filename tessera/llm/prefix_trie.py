@@ -24,6 +24,7 @@ from tessera.llm.conversations import order_keys, turn_rows
 
 # A shard's root has less than WIDTH times the conversations of any node in the shard.
 WIDTH = 1_000
+BUSY = 200
 IDS_PER_BLOCK = 1_000
 NO_IDS = hashlib.sha256().hexdigest()
 
@@ -117,9 +118,14 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     of the conversations that end there.  Without conversations there is no node.
     """
     paths = written(_paths(turns, conversations), "trie-paths")
-    nodes = paths.groupBy("depth", "a", "b").agg(F.min("conv_id").alias("owner"), F.count("*").alias("n_convs"))
+    key = ["depth", "a", "b"]
+    nodes = written(paths.groupBy(key).agg(F.min("conv_id").alias("owner"), F.count("*").alias("n_convs")), "trie-keys")
+    everyone = nodes.agg(F.max("n_convs")).first()[0] or 0
+    # Nodes with a large share of all conversations: less than BUSY on each level, so small enough to broadcast.
+    busy = F.broadcast(nodes.where(F.col("n_convs") > everyone / BUSY))
+    with_node = paths.join(busy, key).unionByName(paths.join(busy, key, "left_anti").join(nodes, key))
     down = Window.partitionBy("conv_id").orderBy("depth")
-    on_way = paths.join(nodes, ["depth", "a", "b"]).withColumn("rank", F.floor(F.log("n_convs") / math.log(WIDTH)).cast("int"))
+    on_way = with_node.withColumn("rank", F.floor(F.log("n_convs") / math.log(WIDTH)).cast("int"))
     is_top = F.coalesce(F.lag("rank").over(down) != F.col("rank"), F.lit(True))
     on_way = on_way.withColumns({"parent_conv_id": F.lag("owner").over(down), "top": F.when(is_top, F.struct("owner", "depth"))})
     on_way = written(on_way.withColumn("top", F.last("top", ignorenulls=True).over(down)).select(
