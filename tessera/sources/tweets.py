@@ -65,25 +65,27 @@ TWEET_COLUMNS = [
 ]
 
 
-def _is_one_object(payload: Column) -> Column:
-    """Whether a payload is exactly one JSON object: in brackets it must be a list of one."""
+def _reason(payload: Column) -> Column:
+    """Why a payload is rejected.  Read only for the few whose id was not found."""
     elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(elements) == 1) & payload.rlike(r"^\s*\{"), F.lit(False))
-
-
-def _reason(payload: Column, parsed_id: Column) -> Column:
     return (
-        F.when(~_is_one_object(payload), F.lit("not a JSON object"))
+        F.when(~F.coalesce((F.size(elements) == 1) & payload.rlike(r"^\s*\{"), F.lit(False)), F.lit("not a JSON object"))
         .when(F.get_json_object(payload, "$.id").isNull(), F.lit("id missing or null"))
-        .when(parsed_id.isNull(), F.lit("id not a 64-bit integer"))
+        .otherwise(F.lit("id not a 64-bit integer"))
     )
 
 
 def classify_deliveries(log: DataFrame) -> DataFrame:
-    """Every delivery with its parsed struct ``p`` and a ``reason`` (NULL when valid)."""
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA)
-    return log.select("msg_offset", "received_at", "payload", parsed.alias("p")).withColumn(
-        "reason", _reason(F.col("payload"), F.col("p.id"))
+    """Every delivery with its parsed struct ``p`` and a ``reason`` (NULL when valid).
+
+    A payload is exactly one JSON object if in brackets it is a list of one, so it is parsed once, as such a list.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    rows = log.select("msg_offset", "received_at", "payload", listed.alias("objects"))
+    valid = (F.size("objects") == 1) & F.get("objects", F.lit(0))["id"].isNotNull() & F.col("payload").rlike(r"^\s*\{")
+    return rows.select(
+        "msg_offset", "received_at", "payload", F.get("objects", F.lit(0)).alias("p"),
+        F.when(~F.coalesce(valid, F.lit(False)), _reason(F.col("payload"))).alias("reason"),
     )
 
 
@@ -123,13 +125,13 @@ def typed_deliveries(classified: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: str | list[str], columns: list[str]) -> DataFrame:
     """One row per ``key``: the one with the greatest (received_at, msg_offset).
 
-    A partial ``max_by`` runs before the shuffle, so a hot key sends one row per task.
+    A partial ``max_by`` runs before the shuffle, so a hot key sends one row per task.  Each column has its own, so
+    Spark leaves out those that the caller does not use.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    values = [c for c in columns if c not in keys]
     order = F.struct("received_at", "msg_offset")
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+    picked = {c: F.max_by(c, order).alias(c) for c in columns if c not in keys}
+    return rows.groupBy(*keys).agg(*picked.values())
 
 
 def latest_tweets(valid: DataFrame) -> DataFrame:
