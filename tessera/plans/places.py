@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as tf
 from tessera.operators import tfidf as tx
 from tessera.operators.partitions import apply_text_function
+from tessera.operators.similarity import similar_groups
 from tessera.sources.sinks import write_jdbc, read_jdbc, embedded_database_url
 from tessera.sources.tables import read_table
 
@@ -163,6 +164,19 @@ def export_places_database(spark: SparkSession, data_dir: str, url: str | None =
     )
 
 
+def place_entities(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Places listed under slightly different names, as groups: ``place_id, entity_id, size``.
+
+    Places whose names have a TF-IDF cosine of at least ``threshold`` belong together, also by way of others.
+    """
+    places = _places(spark, data_dir)
+    groups = similar_groups(tx.tfidf(places, "place_id", "name"), threshold)
+    named = places.select("place_id").join(groups.withColumnRenamed("id", "place_id"), "place_id", "left").select(
+        "place_id", F.coalesce("group", "place_id").alias("entity_id")
+    )
+    return named.join(named.groupBy("entity_id").agg(F.count("*").alias("size")), "entity_id").select("place_id", "entity_id", "size")
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
 PLACE_CHAR_COUNTS_SQL = """
@@ -283,3 +297,12 @@ b AS (SELECT query_id, arg_min(place_id, (-score, place_id)) AS target_id, max(s
       FROM s WHERE score > 0 GROUP BY query_id)
 SELECT q.query_id, q.name AS query_name, b.target_id, p.name AS target_name, coalesce(b.score, 0.0) AS score
 FROM place_queries q LEFT JOIN b USING (query_id) LEFT JOIN place_names p ON p.place_id = b.target_id"""
+
+PLACE_ENTITIES_SQL = f"""WITH RECURSIVE {weights_sql('place_names', 'place_id', 'p').lstrip()},
+alike AS (
+  SELECT x.id AS a, y.id AS b FROM p_w x JOIN p_w y ON x.term = y.term AND x.id <> y.id
+  JOIN p_n m ON m.id = x.id JOIN p_n n ON n.id = y.id WHERE x.weight > 0
+  GROUP BY x.id, y.id, m.norm, n.norm HAVING round(sum(x.weight * y.weight) / (m.norm * n.norm), 6) >= 0.9
+), reach AS (SELECT a, b FROM alike UNION SELECT r.a, l.b FROM reach r JOIN alike l ON l.a = r.b),
+named AS (SELECT place_id, least(place_id, coalesce(min(b), place_id)) AS entity_id FROM place_names LEFT JOIN reach ON a = place_id GROUP BY place_id)
+SELECT place_id, entity_id, count(*) OVER (PARTITION BY entity_id) AS size FROM named"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import words as word_runs, tokens as token_runs
 from tessera.operators import aggregate as agg
 from tessera.operators import partitions, patterns, sampling, stats
+from tessera.operators.iterate import Rounds
+from tessera.operators.pointers import follow_pointers
 from tessera.sources import sinks
 from tessera.sources import tweets as tw
 from tessera.sources.tables import read_table
@@ -248,6 +250,20 @@ SPAN_START = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
 SPAN_END = dt.datetime(2014, 4, 1, tzinfo=dt.timezone.utc)
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole conversations rebuilt from the replies: first tweet, tweets, users and greatest depth.
+
+    Where replies form a cycle, its least tweet counts as the first.
+    """
+    tweets = Rounds(spark, "threads").save(tw.tweets(spark, data_dir).select("tweet_id", "reply_to_id", "user_id"))
+    replies = tweets.select(F.col("tweet_id").alias("id"), F.col("reply_to_id").alias("next")).where("next is not null")
+    answered = replies.join(tweets.select(F.col("tweet_id").alias("next")), "next", "left_semi")
+    placed = tweets.join(follow_pointers(answered).withColumnRenamed("id", "tweet_id"), "tweet_id", "left")
+    return placed.groupBy(F.coalesce("root", "tweet_id").alias("root_id")).agg(
+        F.count("*").alias("tweets"), F.count_distinct("user_id").alias("users"), F.coalesce(F.max("steps"), F.lit(0)).cast("int").alias("depth")
+    )
+
+
 def tweet_hourly_series(
     spark: SparkSession, data_dir: str, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END
 ) -> DataFrame:
@@ -487,3 +503,11 @@ f(tags, users) AS (
   FROM f JOIN ub ON list_has_all(ub.tags, f.tags) JOIN ut ON ut.user_id = ub.user_id AND ut.tag > f.tags[-1]
   GROUP BY f.tags, ut.tag HAVING count(*) >= (SELECT m FROM mc))
 SELECT tags, users::BIGINT AS users FROM f"""
+
+CONVERSATION_THREADS_SQL = f"""WITH RECURSIVE {TWEETS_CTE.lstrip()},
+step AS (SELECT t.tweet_id AS id, t.reply_to_id AS nxt FROM t JOIN t p ON p.tweet_id = t.reply_to_id),
+walk AS (SELECT id, nxt AS target FROM step UNION SELECT w.id, s.nxt FROM walk w JOIN step s ON s.id = w.target),
+cut AS (SELECT * FROM step WHERE id NOT IN (SELECT id FROM walk GROUP BY id HAVING bool_or(target = id) AND id = min(target))),
+way AS (SELECT tweet_id AS id, tweet_id AS target, 0 AS steps FROM t UNION ALL SELECT w.id, s.nxt, w.steps + 1 FROM way w JOIN cut s ON s.id = w.target)
+SELECT target AS root_id, count(*) AS tweets, count(DISTINCT user_id) AS users, max(steps)::INTEGER AS depth
+FROM way JOIN t ON t.tweet_id = way.id WHERE target NOT IN (SELECT id FROM cut) GROUP BY target"""
