@@ -63,6 +63,16 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 1)
 
 
+HASHTAG_PATTERN = r"(?U)(?:^|(?<=\s))#([\p{L}\p{N}_]+)"
+
+
+def hashtags(entities: Column, text: Column) -> Column:
+    """Distinct lower-cased tags of a tweet: its entities and the #tags in its text."""
+    none = F.array().cast("array<string>")
+    tags = F.array_union(F.coalesce(entities, none), F.coalesce(F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), 1), none))
+    return F.array_distinct(F.transform(F.filter(tags, lambda x: x.isNotNull() & (x != "")), F.lower))
+
+
 def strip_space(text: Column) -> Column:
     """Remove white space (ideographic space included) at both ends."""
     return F.regexp_replace(text, rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")

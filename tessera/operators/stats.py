@@ -111,3 +111,15 @@ def crosstab_long(
     return j.select(
         F.col(a).alias(a_name), F.col(b).alias(b_name), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
+
+
+def rule_audit(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """``(rule, passed, failed, unknown)``: for how many rows each SQL condition is true, false or null.
+
+    All rules are counted in one pass, and each has its row even if ``df`` has none.
+    """
+    counts = [
+        F.struct(F.lit(name).alias("rule"), *[F.count_if(test).alias(c) for c, test in (("passed", ok), ("failed", ~ok), ("unknown", ok.isNull()))])
+        for name, ok in ((name, F.expr(f"({condition})").cast("boolean")) for name, condition in rules.items())
+    ]
+    return df.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))

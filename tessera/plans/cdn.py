@@ -127,6 +127,19 @@ def cdn_client_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minut
     return g.select("client_ip", "session_start", "session_end", "requests", "bytes")
 
 
+REQUEST_RULES = {
+    "valid_status": "status BETWEEN 100 AND 599",
+    "sent_bytes": "bytes > 0",
+    "fast": "latency_ms < 100",
+    "read_only": "method IN ('GET', 'HEAD')",
+}
+
+
+def cdn_rule_audit(spark: SparkSession, data_dir: str, rules: dict[str, str] | None = None) -> DataFrame:
+    """For how many requests each rule, an SQL condition over the request columns, holds, fails or can't be told."""
+    return stats.rule_audit(_requests(spark, data_dir), REQUEST_RULES if rules is None else rules)
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
 _UNQUOTE = """list_transform(regexp_extract_all(REC, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
@@ -199,3 +212,8 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY client_ip ORDER BY ts ROWS U
 SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
        coalesce(sum(bytes), 0)::BIGINT AS bytes
 FROM s GROUP BY client_ip, sid"""
+
+CDN_RULE_AUDIT_SQL = f"WITH {REQUESTS_CTE}" + " UNION ALL ".join(
+    f"SELECT '{name}' AS rule, count(*) FILTER ({test}) AS passed, count(*) FILTER (NOT ({test})) AS failed, count(*) FILTER (({test}) IS NULL) AS unknown FROM req"
+    for name, test in REQUEST_RULES.items()
+)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import tfidf as tx
 from tessera.plans.places import weights_sql
+from tessera.sources.sinks import read_csv_folder, write_csv_folder
 from tessera.sources.tables import read_table
+from tessera.workspace import fresh_dir
 
 
 def match_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,15 @@ def match_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("item_id", best["rid"].alias("doc_id"), "score")
 
 
+def export_documents_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as a folder of CSV files for other programs, and read the folder back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    out_dir = out_dir or fresh_dir(spark, "export_documents_csv")
+    write_csv_folder(docs, out_dir)
+    return read_csv_folder(spark, out_dir, docs.schema)
+
+
+EXPORT_DOCUMENTS_CSV_SQL = "SELECT doc_id, text, lang, source, n_chars FROM documents"
 
 
 def _documents_sql() -> str:

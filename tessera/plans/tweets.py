@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import words as word_runs, tokens as token_runs
+from tessera.functions.text import hashtags, words as word_runs, tokens as token_runs
 from tessera.operators import aggregate as agg
 from tessera.operators import partitions, patterns, sampling, stats
 from tessera.operators.iterate import Rounds
@@ -219,18 +219,9 @@ def sample_tweets_with_replacement(
     )
 
 
-HASHTAG_PATTERN = r"(?U)(?:^|(?<=\s))#([\p{L}\p{N}_]+)"
-
-
 def tweet_hashtag_rows(t: DataFrame) -> DataFrame:
     """``(tweet_id, user_id, tag)``: distinct lower-cased tags from entities and #text."""
-    tags = F.array_union(
-        F.coalesce(F.col("hashtags"), F.array().cast("array<string>")),
-        F.coalesce(F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1), F.array().cast("array<string>")),
-    )
-    lowered = F.array_distinct(F.transform(tags, lambda x: F.lower(x)))
-    exploded = t.select("tweet_id", "user_id", F.explode(lowered).alias("tag"))
-    return exploded.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
+    return t.select("tweet_id", "user_id", F.explode(hashtags(F.col("hashtags"), F.col("text"))).alias("tag"))
 
 
 def tweet_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +241,15 @@ SPAN_START = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
 SPAN_END = dt.datetime(2014, 4, 1, tzinfo=dt.timezone.utc)
 
 
+def bulk_load_tweets(
+    spark: SparkSession, data_dir: str, size: int = 500, writers: int = 8, connect=None, out_dir: str | None = None
+) -> DataFrame:
+    """Hand all tweets to a store in requests of ``size``, over at most ``writers`` connections; see ``sinks.bulk_load``."""
+    rows = tw.tweets(spark, data_dir).select("tweet_id", "user_id", "created_at", "text")
+    sent = sinks.bulk_load(rows, out_dir or fresh_dir(spark, "bulk_load_tweets"), size, writers, connect)
+    return sent.withColumnRenamed("rows", "tweets")
+
+
 def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole conversations rebuilt from the replies: first tweet, tweets, users and greatest depth.
 

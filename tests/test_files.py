@@ -1,6 +1,9 @@
 """Raw file readers: text, CSV variants, tab-separated graph dumps, nested JSON lines."""
 
+import csv
 import datetime as dt
+import json
+import uuid
 
 from tessera.sources import files, sinks
 
@@ -42,3 +45,57 @@ def test_text_sink_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("a\tb",), ("",)], "value string")
     sinks.write_text(df, str(tmp_path / "out"))
     assert sorted(r.value for r in sinks.read_text(spark, str(tmp_path / "out")).collect()) == ["", "a\tb"]
+
+
+def test_csv_folder_round_trip(spark, tmp_path):
+    # Made-up texts that CSV programs often change.
+    texts = [
+        None, "", '"', '\\"', "a\\", 'a"b\\"c,\r\n\\n', "\r", "\n", "a\rb", "a\r\nb", " lead", "trail ", "\t", "a,b", "#x", "\x00a", "\ufeffx", "null", "漢😀", "\u2028", "'",
+    ]
+    rows = [(i, t, None if i % 2 else "") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, 'id long, text string, `odd "name"` string')
+    out = str(tmp_path / "out")
+    sinks.write_csv_folder(df.limit(3), out)
+    sinks.write_csv_folder(df.repartition(4), out)
+    assert sorted(tuple(r) for r in sinks.read_csv_folder(spark, out, df.schema).collect()) == rows
+    read = []
+    for f in (tmp_path / "out").glob("part-*"):
+        with open(f, newline="", encoding="utf-8") as lines:
+            header, *found = csv.reader(lines)
+        assert header == df.columns
+        read += found
+    assert sorted(read, key=lambda r: int(r[0])) == [[str(i), t or "", ""] for i, t, _ in rows]
+
+
+class FileStore:
+    """Keeps what it is sent in a file of its own."""
+
+    def __init__(self, folder, writer):
+        self.file, self.sent = f"{folder}/{writer}-{uuid.uuid4().hex}", []
+
+    def send(self, rows):
+        self.sent.append(rows["id"].to_pylist())
+
+    def commit(self):
+        with open(self.file, "w") as f:
+            json.dump(self.sent, f)
+
+    def close(self):
+        self.sent = None
+
+
+def test_bulk_load_sends_every_row_once(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    folder = str(tmp_path / "store")
+    df = spark.range(1234).selectExpr("id", "cast(id as string) name").repartition(11)
+    made = sinks.bulk_load(df, str(tmp_path / "log"), size=100, writers=3, connect=lambda writer: FileStore(folder, writer))
+    rows = made.collect()
+    made.count()
+    stored = [json.loads(f.read_text()) for f in (tmp_path / "store").iterdir()]
+    assert len(stored) == 3 and sorted(i for s in stored for request in s for i in request) == list(range(1234))
+    assert sorted(x.id for r in rows for x in r.rows) == list(range(1234))
+    for writer in range(3):
+        sizes = [r.n for r in sorted(rows, key=lambda r: r.request_no) if r.writer == writer]
+        assert all(n == 100 for n in sizes[:-1]) and 1 <= sizes[-1] <= 100
+        assert [r.request_no for r in rows if r.writer == writer] == list(range(1, len(sizes) + 1))
+    assert sinks.bulk_load(df.limit(0), str(tmp_path / "none")).count() == 0

@@ -88,3 +88,11 @@ def test_correlation_nulls(spark):
     assert r.n == 1 and r.corr is None and r.cov is None
     flat = spark.createDataFrame([(1, 2), (1, 3), (1, 5)], "x long, y long")
     assert stats.correlation(flat, "x", "y").first().corr is None
+
+
+def test_rules_are_counted_for_empty_tables_and_nulls(spark):
+    df = spark.createDataFrame([(1, "GET"), (None, "get"), (5, None)], "n int, method string")
+    rules = {"small": "n < 3", "read": "method = 'GET'", "any": "n is null or true"}
+    want = {"small": (1, 1, 1), "read": (1, 1, 1), "any": (3, 0, 0)}
+    assert {r.rule: (r.passed, r.failed, r.unknown) for r in stats.rule_audit(df, rules).collect()} == want
+    assert {tuple(r)[1:] for r in stats.rule_audit(df.limit(0), rules).collect()} == {(0, 0, 0)}
