@@ -55,6 +55,19 @@ def basket_rules(spark: SparkSession, data_dir: str, support: float = 0.2, confi
     return patterns.association_rules(_baskets(spark, data_dir), "items", support, confidence)
 
 
+def basket_recommendations(spark: SparkSession, data_dir: str, support: float = 0.2, confidence: float = 0.8) -> DataFrame:
+    """Items that a basket lacks although an association rule expects them, with the best rule's confidence.
+
+    A rule meets only the baskets that hold its antecedent's first item.
+    """
+    rules = basket_rules(spark, data_dir, support, confidence).select("antecedent", F.get("consequent", F.lit(0)).alias("item"), "confidence")
+    rules = rules.withColumn("held", F.get("antecedent", F.lit(0)))
+    baskets = parse_baskets(spark, data_dir).select("line_no", "items", F.explode("items").alias("held"))
+    holds_all = F.size(F.array_except("antecedent", "items")) == 0
+    applying = baskets.join(rules, "held").where(holds_all & ~F.array_contains("items", F.col("item")))
+    return applying.groupBy("line_no", "item").agg(F.max("confidence").alias("confidence"))
+
+
 def order_type_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: the set of distinct non-null part types of its line items."""
     li = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
@@ -117,3 +130,8 @@ BASKET_RULES_SQL = f"WITH {_itemsets_sql(_LINE_BASKETS, 0.2)},{_rules_sql(0.8)}"
 ORDER_TYPE_ITEMSETS_SQL = f"WITH {_itemsets_sql(_ORDER_BASKETS, 0.1)} SELECT items, freq FROM f"
 
 ORDER_TYPE_RULES_SQL = f"WITH {_itemsets_sql(_ORDER_BASKETS, 0.1)},{_rules_sql(0.4)}"
+
+BASKET_RECOMMENDATIONS_SQL = f"""WITH rules AS ({BASKET_RULES_SQL}),
+b AS (SELECT line_no, list_distinct(regexp_extract_all(line, '[^\\s]+')) AS items FROM basket_lines)
+SELECT line_no, consequent[1] AS item, max(confidence) AS confidence FROM b JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent[1])
+GROUP BY ALL"""
