@@ -12,7 +12,7 @@ from tessera.functions import text as tf
 from tessera.operators import tfidf as tx
 from tessera.operators.partitions import apply_text_function
 from tessera.operators.similarity import similar_groups
-from tessera.sources.sinks import write_jdbc, read_jdbc, embedded_database_url
+from tessera.sources.sinks import embedded_database_url, read_jdbc, upsert_jdbc
 from tessera.sources.tables import read_table
 
 
@@ -152,13 +152,12 @@ def export_places_database(spark: SparkSession, data_dir: str, url: str | None =
     """Insert every place into the database table ``places`` and read it back.
 
     Each partition opens a connection, inserts its rows in one transaction and
-    commits.  The table is truncated and refilled, so a rerun still holds each
-    place_id once.  ``url`` is a JDBC URL; by default an embedded database in
-    a fresh folder, which only this Spark process can see.
+    commits; places already in the table are replaced by key, others stay.  ``url`` is a
+    JDBC URL; by default an embedded database in a fresh folder, which only this Spark process can see.
     """
     places = _places(spark, data_dir).dropDuplicates(["place_id"])
     url = url or embedded_database_url(spark, "export_places_database")
-    write_jdbc(places, url, "places")
+    upsert_jdbc(places, url, "places", "place_id", {"place_id": "BIGINT", "name": "VARCHAR(32672)"})
     return read_jdbc(spark, url, "places").select(
         F.col("place_id").cast("bigint").alias("place_id"), F.col("name").cast("string").alias("name")
     )

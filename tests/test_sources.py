@@ -10,7 +10,7 @@ import pytest
 from tessera.plans import cdn as cdn_plans
 from tessera.plans import graph as graph_plans
 from tessera.plans import tweets as tweet_plans
-from tessera.sources import cdn, tweets
+from tessera.sources import cdn, sinks, tweets
 
 
 def _dirs(root):
@@ -166,6 +166,16 @@ def test_database_export_rerun(spark, data_root, scratch):
     assert second.count() == first == second.select("place_id").distinct().count()
 
 
+def test_database_upsert_keeps_other_rows_and_a_primary_key(spark, scratch):
+    url, types = f"jdbc:derby:{scratch}/db;create=true", {"place_id": "BIGINT", "name": "VARCHAR(100)"}
+    for rows in ([(1, "one"), (2, None), (3, "")], [(2, "two"), (4, "four")], []):
+        sinks.upsert_jdbc(spark.createDataFrame(rows, "place_id long, name string").repartition(3), url, "places", "place_id", types)
+    assert {tuple(r) for r in sinks.read_jdbc(spark, url, "places").collect()} == {(1, "one"), (2, "two"), (3, ""), (4, "four")}
+    again = spark.createDataFrame([(1, "uno")], "place_id long, name string").write.format("jdbc").mode("append")
+    with pytest.raises(Exception, match="(?i)duplicate key"):
+        again.options(url=url, dbtable="places", driver="org.apache.derby.jdbc.EmbeddedDriver").save()
+
+
 def test_client_sessions_match_python(spark, data_root):
     d = f"{data_root}/sf0.01"
     rows = cdn.requests(cdn.classify_records(spark.read.parquet(f"{d}/cdn_files.parquet"))).where(
