@@ -1,14 +1,16 @@
 """Fuzzy line deduplication over a whole corpus, in DataFrame operations only.
 
 1. Equal lines meet under two 64-bit hashes; the earliest occurrence stands for them.
-2. The signature of a distinct line is the ``BANDS`` smallest hashes of its character shingles
-   from every position.  Lines that share one value are candidates.
+2. The signature of a distinct line is the ``BANDS`` smallest hashes of its long character
+   shingles.  Lines that share one value are candidates.
 3. Candidates are verified by the exact Jaccard similarity of their five-character shingles.
 4. Union-find joins verified pairs; the earliest line of each component stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,41 +21,42 @@ SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 BANDS = 8
 SLOTS = 1 << 22
-# A signature joins so many adjacent shingles, unless the line has fewer than FEW different ones.
-JOINED = 3
+# A signature holds shingles of LONG characters that follow a SAMPLED one.  Lines with fewer than
+# FEW of them use those of MIDDLE characters from every position, then those of SHINGLE_CHARS.
+LONG = 20
+MIDDLE = 15
 FEW = 16
 # Buckets of up to so many lines are compared pair by pair.
 SMALL = 8
 # Shingles are ranked by how often their hashes occur, folded into so many counters.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 16
 # Lines of a document are numbered below this.
 LINE_SPAN = 1 << 31
-# First characters of the shingles that are compared before all others.
+# The characters that begin a sampled shingle, about a quarter of those of most European texts.
 SAMPLED = "[ e]"
 
 
 def signature(line: Column, bands: int = BANDS) -> Column:
-    """The number of different shingles of a line, followed by its signature.
+    """The signature of a line: the smallest hashes of its long shingles.
 
-    The signature holds the smallest hashes of ``JOINED`` adjacent shingles from every position.
-    A line with fewer than ``FEW`` different shingles uses single ones; one that can be similar to
-    such a line and is not among them has half of its values from either kind.
+    A long shingle that two lines share is hardly ever chance, but short lines have few.  Lines with
+    fewer than ``FEW`` different ones therefore use the next shorter kind.  One that has not many
+    more takes half of its values from either kind, so that it still meets slightly shorter lines.
     """
 
     def smallest(hashes: Column, n: int) -> Column:
-        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, n)
-
-    def keys(h: Column, size: Column) -> Column:
-        last = F.greatest(F.size(h) - SHINGLE_CHARS * (JOINED - 1), F.lit(0))
-        wide = F.transform(
-            F.slice(h, F.lit(1), last), lambda x, i: F.xxhash64(x, *[F.get(h, i + SHINGLE_CHARS * k) for k in range(1, JOINED)])
+        return F.slice(F.sort_array(hashes), 1, n)
+
+    def either(hashes: Column, shorter: Callable[[int], Column]) -> Callable[[int], Column]:
+        return lambda n: let(
+            F.array_distinct(hashes),
+            lambda h: F.when(F.size(h) >= FEW * 3 // 2, smallest(h, n))
+            .when(F.size(h) >= FEW, F.concat(smallest(h, n // 2), shorter(n - n // 2)))
+            .otherwise(shorter(n)),
         )
-        both = F.concat(smallest(h, bands // 2), smallest(wide, bands - bands // 2))
-        return F.when(size < FEW, smallest(h, bands)).when(size * SIMILARITY < FEW, both).otherwise(smallest(wide, bands))
 
-    return let(
-        _hashes(line), lambda h: let(F.size(F.array_distinct(h)), lambda size: F.concat(F.array(size.cast("long")), keys(h, size)))
-    )
+    sampled = F.transform(F.regexp_extract_all(line, F.lit(f"(?s){SAMPLED}(?=(.{{{LONG}}}))"), F.lit(1)), lambda x: F.xxhash64(x))
+    return either(sampled, either(_hashes(line, MIDDLE), lambda n: smallest(shingle_set(line), n)))(bands)
 
 
 def _hashes(line: Column, size: int = SHINGLE_CHARS) -> Column:
@@ -104,11 +107,6 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.withColumn("at", (F.col("id").cast("decimal(19,0)") * F.lit(LINE_SPAN) + F.col("no")).cast("decimal(38,0)"))
 
 
-def _close_sizes(a: str, b: str, least: float) -> Column:
-    """Whether lines with so many different shingles can be similar."""
-    return F.least(a, b) >= least * F.greatest(a, b) - 1e-6
-
-
 def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Join ``rows`` with ``wanted`` on ``key``, dropping most other rows before the shuffle.
 
@@ -158,11 +156,19 @@ def _rare_meetings(mixed: DataFrame, texts: DataFrame, least: float) -> DataFram
     With the shingles of every line in one order, similar lines share one of their first
     ``1 - least``.  Rare ones come first, so a passage common to many lines brings few together.
     """
-    shingles = texts.select("v", F.explode(shingle_set(F.col("line"))).alias("h")).withColumn("slot", F.pmod("h", F.lit(COUNTERS)))
-    often = written(shingles.groupBy("slot").agg(F.count("*").alias("often")), "line_dedup")
-    ranked = shingles.join(F.broadcast(often), "slot").groupBy("v").agg(F.sort_array(F.collect_list(F.struct("often", "h"))).alias("hs"))
+    slots = texts.select(F.explode(shingle_set(F.col("line"))).alias("h")).groupBy(F.pmod("h", F.lit(COUNTERS)).alias("id"))
+    counts = texts.sparkSession.range(COUNTERS).join(slots.agg(F.count("*").alias("n")), "id", "left")
+    counts = counts.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("n", F.lit(0)).alias("n")))).alias("c"))
+    often = written(counts.select(F.col("c.n").alias("often")), "line_dedup").scalar()
+
+    def ranked(h: Column) -> Column:
+        return F.struct(F.get("often", F.pmod(h, F.lit(COUNTERS)).cast("int")).alias("often"), h.alias("h"))
+
     size = F.size("hs")
-    first = ranked.select("v", F.posexplode(F.slice("hs", F.lit(1), size - F.ceil(least * size - 1e-6).cast("int") + 1)).alias("no", "h"))
+    ordered = texts.withColumn("often", often).select("v", F.sort_array(F.transform(shingle_set(F.col("line")), ranked)).alias("hs"))
+    first = ordered.select(
+        "v", size.alias("size"), F.posexplode(F.slice("hs", F.lit(1), size - F.ceil(least * size - 1e-6).cast("int") + 1)).alias("no", "h")
+    )
     rows = mixed.join(first, "v").select(F.xxhash64("key", "h.h").alias("key"), "v", "label", "size", "no")
     rows = written(rows, "line_dedup")
     rows = written(_matching(rows, rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"), "line_dedup")
@@ -188,28 +194,25 @@ def surviving_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     lines = _occurrences(docs).select(
         "at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), signature(F.col("line")).alias("signature")
     )
-    lines = lines.select("at", "k1", "k2", *[F.get("signature", F.lit(i)).alias(s) for i, s in enumerate(["size", *names])])
-    distinct = lines.groupBy("k1", "k2").agg(
-        F.min("at").alias("v"), F.count("*").alias("n"), F.min("size").alias("size"), *[F.min(s).alias(s) for s in names]
-    )
+    lines = lines.select("at", "k1", "k2", *[F.get("signature", F.lit(i)).alias(s) for i, s in enumerate(names)])
+    distinct = lines.groupBy("k1", "k2").agg(F.min("at").alias("v"), F.count("*").alias("n"), *[F.min(s).alias(s) for s in names])
     distinct = written(distinct, "line_dedup")
 
-    keys = distinct.select("v", "size", F.explode(F.array_compact(F.array(*names))).alias("key"))
+    keys = distinct.select("v", F.explode(F.array_compact(F.array(*names))).alias("key"))
     shared = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "line_dedup")
     keys = written(_matching(keys, shared, "key"), "line_dedup")
-    heads = keys.groupBy("key").agg(F.min(F.struct("v", "size")).alias("head"))
-    keys = written(keys.join(heads, "key").select("key", "v", "size", "n", F.col("head.v").alias("first"), F.col("head.size").alias("first_size")), "line_dedup")
+    keys = written(keys.join(keys.groupBy("key").agg(F.min("v").alias("first")), "key"), "line_dedup")
 
-    near = keys.where("v != first").where(_close_sizes("size", "first_size", least))
+    near = keys.where("v != first")
     once = written(near.groupBy("v").agg(F.min("first").alias("b")).select(F.col("v").alias("a"), "b"), "line_dedup")
     links = _verified(once, _texts(_ends(once), docs), least)
 
     mixed = _mixed(keys, links)
-    small = mixed.where(F.col("n") <= SMALL).select("key", "v", "label", "size")
-    pairs = small.join(_other(small), "key").where(F.col("v") > F.col("v2")).where("label != label2").where(_close_sizes("size", "size2", least))
+    small = mixed.where(F.col("n") <= SMALL).select("key", "v", "label")
+    pairs = small.join(_other(small), "key").where(F.col("v") > F.col("v2")).where("label != label2")
     pairs = pairs.select(F.col("v").alias("a"), F.col("v2").alias("b"))
     large = mixed.where(F.col("n") > SMALL)
-    to_heads = large.where("v != first").where(_close_sizes("size", "first_size", least)).select(F.col("v").alias("a"), F.col("first").alias("b"))
+    to_heads = large.where("v != first").select(F.col("v").alias("a"), F.col("first").alias("b"))
     pairs = written(pairs.unionByName(to_heads).distinct().join(once, ["a", "b"], "left_anti"), "line_dedup")
     links = links.unionByName(_verified(pairs, _texts(_ends(pairs), docs), least))
 
