@@ -73,6 +73,14 @@ def hashtags(entities: Column, text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(tags, lambda x: x.isNotNull() & (x != "")), F.lower))
 
 
+MENTION_PATTERN = r"(?U)(?:^|(?<=\s))@([\p{L}\p{N}_]+)"
+
+
+def mentioned_names(text: Column) -> Column:
+    """Distinct lower-cased names that follow an @ at the start of a text or after white space."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(MENTION_PATTERN), 1), F.lower))
+
+
 def strip_space(text: Column) -> Column:
     """Remove white space (ideographic space included) at both ends."""
     return F.regexp_replace(text, rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
