@@ -246,7 +246,8 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with the lines found by :func:`repeated_lines` taken out of ``text``."""
     found = repeated_lines(docs, least).where(F.size("removed") > 0).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    found = found.dropDuplicates(["_id"])
+    # Written first, so that its size is known and the texts need no shuffle where it is small.
+    found = written(found.dropDuplicates(["_id"]), "line_dedup")
     lines = F.split(F.col("text"), "\n", -1)
     kept = let(
         lines,
