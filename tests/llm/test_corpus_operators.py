@@ -10,6 +10,7 @@ import re
 import textwrap
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -271,3 +272,9 @@ def test_cheap_line_check_never_rejects_similar_lines(spark):
     pairs = spark.createDataFrame(rows, "x string, y string")
     got = pairs.select(line_dedup.similar(pairs.x, pairs.y).alias("similar"), line_dedup.maybe_similar(pairs.x, pairs.y).alias("maybe")).collect()
     assert any(r.similar for r in got) and not any(r.similar and not r.maybe for r in got)
+
+
+def test_toxicity_takes_few_texts_at_a_time():
+    rows = pa.RecordBatch.from_arrays([pa.array(range(1201))], names=["doc_id"])
+    parts = list(toxicity.few_texts(iter([rows, rows.slice(0, 0)])))
+    assert max(map(len, parts)) <= toxicity.TEXTS and pa.Table.from_batches(parts).column(0).to_pylist() == list(range(1201))
