@@ -5,10 +5,12 @@ import re
 import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tf
+from tessera.operators import matching
 from tessera.operators import tfidf as tx
 from tessera.plans import documents, places
 
@@ -199,3 +201,22 @@ def test_place_match_top_k_matches_python(spark, data_root):
             want[(q, i + 1)] = (c, -s)
     got = {(r.query_id, r["rank"]): (r.place_id, r.score) for r in places.place_match_top_k(spark, d).collect()}
     assert got == want
+
+
+def test_left_documents_may_be_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "HELD", 40)
+    texts = [" ".join(f"w{i * k % 23}" for k in range(1, 6)) for i in range(60)]
+    c = tx.tfidf(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text")
+    q = tx.tfidf(spark.createDataFrame([(f"q{i}", t) for i, t in enumerate(texts[:20])], "id string, text string"), "id", "text")
+    pairs = {(r.lid, r.rid): (r.dot, r.cosine) for r in tx.cosine_scores(q, c).collect()}
+    want = {(r.lid, r.rid): r.dot for r in tx.dot_products(q, c).collect()}
+    assert {p: round(dot, 9) for p, (dot, _) in pairs.items()} == {p: round(dot, 9) for p, dot in want.items()}
+    best = {}
+    for (lid, rid), (_, cosine) in sorted(pairs.items()):
+        best.setdefault(lid, []).append((-round(cosine, 6), rid))
+    got = {(r.lid, r["rank"]): (-r.score, r.rid) for r in tx.best_scores(q, c, 3).collect()}
+    assert got == {(lid, i + 1): x for lid, found in best.items() for i, x in enumerate(sorted(found)[:3])}
+
+
+def test_halves_are_rounded_up_as_printed():
+    assert matching.rounded(np.array([0.1234565, 0.0000005, 1.0, 0.1234564999]), 6).tolist() == [123457, 1, 1000000, 123456]
