@@ -75,6 +75,12 @@ def test_common_cover_matches_brute_force(spark):
     assert got == want
 
 
+def test_cover_of_a_page_that_very_many_link_to(spark):
+    edges = spark.range(1, 30_001).selectExpr("id src", "0L dst").union(spark.createDataFrame([(1, 2), (3, 2)], "src long, dst long"))
+    sizes = g.common_cover(edges).groupBy("cover_size", "out_edges").count().collect()
+    assert sorted(map(tuple, sizes)) == [(3, 2, 2), (30_001, 1, 29_998)]
+
+
 def test_shortest_paths_from_one_vertex(prop_graph):
     d = as_dict(iterate.shortest_paths(prop_graph.vertices, prop_graph.edges, 7), "id", "distance")
     assert d == {7: 0, 5: 1, 4: 4, 3: 7, 6: 7, 1: 9, 2: 13, 8: float("inf")}
