@@ -260,6 +260,16 @@ def test_toxicity_learns_held_out_words(spark):
     assert toxicity.toxicity_scores(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_lines_that_share_only_a_passage_are_no_candidates(spark):
+    rnd = random.Random(35)
+    notice = prose(36, 12)
+    lines = [notice + " " + " ".join(letters(rnd, 2, 9) for _ in range(30)) for _ in range(60)]
+    rows = spark.createDataFrame([(x, x[:-3] + "xyz") for x in lines], "line string, copy string")
+    keys = [(set(r.k), set(r.c)) for r in rows.select(line_dedup.meeting_keys(rows.line).alias("k"), line_dedup.meeting_keys(rows.copy).alias("c")).collect()]
+    assert all(k & c for k, c in keys)
+    assert sum(bool(keys[i][0] & keys[j][0]) for i in range(60) for j in range(i)) < 0.05 * 60 * 59 / 2
+
+
 def test_cheap_line_check_never_rejects_similar_lines(spark):
     rnd = random.Random(11)
     rows = []
