@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import hashtags, words as word_runs, tokens as token_runs
 from tessera.operators import aggregate as agg
 from tessera.operators import partitions, patterns, sampling, stats
+from tessera.operators import relational as rel
 from tessera.operators.iterate import Rounds
 from tessera.operators.pointers import follow_pointers
 from tessera.sources import sinks
@@ -324,8 +325,7 @@ def user_tweets_lookup(spark: SparkSession, data_dir: str, user_id: int | None =
 
 def tweet_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every lower-cased word over all tweets, and the tweets holding it."""
-    t = tw.tweets(spark, data_dir).select("tweet_id", F.explode(word_runs(F.col("text"))).alias("word"))
-    per = t.groupBy("tweet_id", "word").agg(F.count("*").alias("n"))
+    per = rel.element_counts(tw.tweets(spark, data_dir), word_runs(F.col("text")), "word")
     return per.groupBy("word").agg(F.sum("n").cast("bigint").alias("occurrences"), F.count("*").alias("tweets"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tessera.operators import aggregate as agg
 from tessera.operators import relational as rel
 from tessera.operators import partitions
+from tessera.plans import tweets
 
 
 def test_first_minus_rest(spark):
@@ -95,3 +96,24 @@ def test_glom_and_map_partitions(spark):
     assert sorted(r.v for r in out.collect()) == list(range(101, 117))
     assert partitions.coalesce_partitions(df.repartition(4), 3).rdd.getNumPartitions() == 3
     assert partitions.repartition(df, 7).rdd.getNumPartitions() == 7
+
+
+def test_element_counts(spark):
+    rows = [(1, ["b", "a", "b"]), (1, ["a"]), (2, []), (3, None), (4, ["c", None, "c", None])]
+    df = spark.createDataFrame(rows, "id int, v array<string>")
+    got = sorted(map(tuple, rel.element_counts(df, F.col("v"), "x", "id").collect()), key=str)
+    assert got == [(1, "a", 1), (1, "a", 1), (1, "b", 2), (4, "c", 2), (4, None, 2)]
+
+
+def test_words_are_counted_without_grouping_by_tweet_and_word(spark, tmp_path):
+    # Made-up tweets; the second is delivered twice.
+    texts = [(1, "one two one"), (2, "old"), (2, "Two three")]
+    log = [(i, f'{{"id":{t},"text":"{text}"}}') for i, (t, text) in enumerate(texts)]
+    spark.createDataFrame(log, "msg_offset long, payload string").withColumn("received_at", F.timestamp_seconds("msg_offset")).write.parquet(
+        f"{tmp_path}/tweet_log.parquet"
+    )
+    counts = tweets.tweet_word_counts(spark, str(tmp_path))
+    assert sorted(map(tuple, counts.collect())) == [("one", 2, 1), ("three", 1, 1), ("two", 2, 2)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 2 and not any("tweet_id" in line and "word" in line for line in grouped)
