@@ -77,6 +77,15 @@ def test_terms_match_python(spark):
     assert got == {i: py_terms(s) for i, s in enumerate(ODD)}
 
 
+def test_term_counts_need_no_grouping_unless_ids_repeat(spark):
+    rows = [(1, "b a b"), (2, "a"), (3, None)]
+    once = tx.term_counts(spark.createDataFrame(rows, "id long, t string"), "id", "t")
+    assert sorted(map(tuple, once.collect())) == [(1, "a", 1), (1, "b", 2), (2, "a", 1)]
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString()
+    again = tx.term_counts(spark.createDataFrame([*rows, (2, "a c"), (None, "c"), (None, "c")], "id long, t string"), "id", "t")
+    assert sorted(map(tuple, again.where("id is null or id = 2").collect()), key=str) == [(2, "a", 2), (2, "c", 1), (None, "c", 2)]
+
+
 # Made-up names of places, and ways to ask for them.
 CORPUS = ["青石巷书店", "红枫路 12 号", "北湖公园东门", "云岭茶馆", "Harbour Street 7", "红枫茶馆"]
 QUERIES = ["北湖公园", "云岭茶馆", "harbour 7", "红枫路 9 号", "沙滩"]
